@@ -46,9 +46,7 @@ def value_prefix_sums(
     )
     distinct = base.groupBy(*keys, value).agg(*[F.sum(m).alias(m) for m in names])
     n = num_partitions or shuffle_partitions(df.sparkSession)
-    ranged = distinct.repartitionByRange(n, *[F.col(k) for k in keys], F.col(value)).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    ranged = _pinned(distinct.repartitionByRange(n, *[F.col(k) for k in keys], F.col(value)))
     local_w = (
         Window.partitionBy("_pid", *keys)
         .orderBy(value)
@@ -73,6 +71,17 @@ def value_prefix_sums(
     )
 
 
+def _pinned(ranged: DataFrame) -> DataFrame:
+    """Tag each row with its range partition and materialise the result.
+
+    The range bounds come from sampling, so two evaluations of the same
+    plan could cut at different places. Both the per-partition totals and
+    the local prefix sums must see the same cut, so the tagged rows are
+    checkpointed to the session's checkpoint folder and read once.
+    """
+    return ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def _as_col(e):
     if isinstance(e, str):
         return F.col(e)
@@ -156,9 +165,7 @@ def row_ranks(
     keys = list(keys)
     order = list(order)
     n = num_partitions or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    ranged = _pinned(df.repartitionByRange(n, *[F.col(c) for c in keys + order]))
     local_w = Window.partitionBy("_pid", *keys).orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(local_w) - 1)
     totals = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_part"))
