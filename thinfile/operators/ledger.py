@@ -90,6 +90,13 @@ def point_in_time_history(ledger: DataFrame, spine: DataFrame) -> DataFrame:
 
 
 def _prepared(history: DataFrame) -> DataFrame:
+    """History rows with ``is_credit`` (given, or a type of exactly PRIJEM)
+    and the calendar month."""
+    credit = (
+        F.col("is_credit")
+        if "is_credit" in history.columns
+        else F.coalesce(F.col("type") == F.lit(CREDIT_TYPE), F.lit(False))
+    )
     return history.select(
         "loan_id",
         "txn_id",
@@ -97,7 +104,7 @@ def _prepared(history: DataFrame) -> DataFrame:
         "amount",
         "balance",
         "k_symbol",
-        F.coalesce(F.col("type") == F.lit(CREDIT_TYPE), F.lit(False)).alias("is_credit"),
+        credit.alias("is_credit"),
         F.trunc("date", "month").alias("month"),
     )
 

@@ -14,7 +14,7 @@ from thinfile.operators import requests as RQ
 from thinfile.operators import reviews as RV
 from thinfile.operators import scoring as S
 from thinfile.operators import shopping as SH
-from thinfile.session import job_output_dir, table_path, write_table
+from thinfile.session import job_output_dir, materialised, table_path, write_table
 from thinfile.sources.tables import Tables
 
 
@@ -170,7 +170,14 @@ def risk_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_applications(requests: DataFrame) -> DataFrame:
     """Store rows joined to their latest submit (signals, answers, loan
-    terms) and that submit's validity."""
+    terms) and that submit's validity, materialised once per input."""
+    paths = tuple(requests.inputFiles())
+    if paths:
+        return materialised(requests.sparkSession, ("current_applications", paths), lambda: _current_applications(requests))
+    return _current_applications(requests)
+
+
+def _current_applications(requests: DataFrame) -> DataFrame:
     store = RQ.upsert_applications(requests)
     sub = RQ.latest_submits(requests).select(
         "borrower_id",
@@ -212,8 +219,11 @@ def fraud_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fraud_risk(t: Tables) -> DataFrame:
-    inputs = _fraud_inputs(t)
-    return FR.fraud_risk(inputs, FR.fraud_flags(inputs))
+    def build():
+        inputs = _fraud_inputs(t)
+        return FR.fraud_risk(inputs, FR.fraud_flags(inputs))
+
+    return materialised(t.spark, ("fraud_risk", t.folder), build)
 
 
 def fraud_risk(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,10 +231,13 @@ def fraud_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _book(t: Tables) -> DataFrame:
-    store = RQ.upsert_applications(t.loan_requests)
-    risk = _fraud_risk(t)
-    conf = P.signal_confidence(current_applications(t.loan_requests))
-    return P.application_book(store, risk, conf)
+    def build():
+        store = RQ.upsert_applications(t.loan_requests)
+        risk = _fraud_risk(t)
+        conf = P.signal_confidence(current_applications(t.loan_requests))
+        return P.application_book(store, risk, conf)
+
+    return materialised(t.spark, ("book", t.folder), build)
 
 
 def application_book(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,9 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "thi
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -39,6 +41,9 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Constraint inference over the long CASE chains of the scoring rules
+    # can grow without bound at planning time; the jobs do not rely on it.
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     return spark
 
 
@@ -96,3 +101,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
+
+
+_MATERIALISED: dict[tuple, DataFrame] = {}
+
+
+def materialised(spark: SparkSession, key: tuple, build) -> DataFrame:
+    """Build a DataFrame once per session and key, checkpointed to the
+    session's checkpoint folder. Later jobs read the stored rows instead of
+    re-planning (and recomputing) the whole lineage."""
+    k = (spark.sparkContext.applicationId, *key)
+    if k not in _MATERIALISED:
+        ensure_checkpoint_dir(spark)
+        _MATERIALISED[k] = build().checkpoint(eager=True)
+    return _MATERIALISED[k]
