@@ -24,7 +24,20 @@ TABLES = (
 )
 
 
+_VIEWS: dict[str, tuple[str, dict[str, str]]] = {}
+
+
+def register_view(alias: str, base: str, overrides: dict[str, str]) -> str:
+    """Name a folder that reads ``overrides`` from their own paths and every
+    other table from ``base``; returns the alias to pass to jobs."""
+    _VIEWS[alias] = (base, dict(overrides))
+    return alias
+
+
 def table_location(folder: str, name: str) -> str:
+    if folder in _VIEWS:
+        base, over = _VIEWS[folder]
+        return over.get(name) or table_location(base, name)
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
