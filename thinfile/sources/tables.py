@@ -49,7 +49,10 @@ class Tables:
     """Lazy handle on the tables of one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        from thinfile.session import configure, ensure_checkpoint_dir
+
+        self.spark = configure(spark)
+        ensure_checkpoint_dir(spark)
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
