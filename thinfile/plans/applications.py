@@ -22,9 +22,8 @@ from thinfile.sources.tables import Tables
 def consent_state(spark: SparkSession, folder: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     st = C.consent_state(t.consent_log, as_of)
-    if out_dir:
-        rej = C.rejected_events(t.consent_log, as_of).agg(F.count(F.lit(1)).alias("rejected_unknown_source"))
-        write_table(rej, table_path(out_dir, "rejected_count"))
+    rej = C.rejected_events(t.consent_log, as_of).agg(F.count(F.lit(1)).alias("rejected_unknown_source"))
+    write_table(rej, table_path(job_output_dir(spark, "consent_state", out_dir), "rejected_count"))
     return st
 
 
@@ -84,8 +83,7 @@ def ecommerce_sub_scores(spark: SparkSession, folder: str, as_of=None) -> tuple[
 
 def ecommerce_score(spark: SparkSession, folder: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     scores, log = ecommerce_sub_scores(spark, folder, as_of)
-    if out_dir:
-        write_table(log, table_path(out_dir, "fetch_log"), mode="append")
+    write_table(log, table_path(job_output_dir(spark, "ecommerce_score", out_dir), "fetch_log"), mode="append")
     return scores
 
 
@@ -119,8 +117,7 @@ def merchant_sub_scores(spark: SparkSession, folder: str, as_of=None) -> tuple[D
 
 def merchant_score(spark: SparkSession, folder: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     scores, log = merchant_sub_scores(spark, folder, as_of)
-    if out_dir:
-        write_table(log, table_path(out_dir, "fetch_log"), mode="append")
+    write_table(log, table_path(job_output_dir(spark, "merchant_score", out_dir), "fetch_log"), mode="append")
     return scores
 
 
@@ -135,10 +132,12 @@ def merchant_calibration_approx(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- requests
 def validate_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     v = RQ.validate_requests(Tables(spark, folder).loan_requests)
-    if out_dir:
-        write_table(v.where(F.col("valid")), table_path(out_dir, "valid"))
-        write_table(v.where(~F.col("valid")), table_path(out_dir, "rejected"))
-    return v
+    d = job_output_dir(spark, "validate_requests", out_dir)
+    write_table(v.where(F.col("valid")), table_path(d, "valid"))
+    write_table(v.where(~F.col("valid")), table_path(d, "rejected"))
+    return spark.read.schema(v.schema).parquet(table_path(d, "valid")).unionByName(
+        spark.read.schema(v.schema).parquet(table_path(d, "rejected"))
+    )
 
 
 def upsert_applications(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

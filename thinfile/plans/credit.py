@@ -65,8 +65,8 @@ def prior_application_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_applicants(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     v = A.validate_applicants(Tables(spark, folder).applicants)
-    if out_dir:
-        write_table(v.where(~F.col("valid")).select("sk_id_curr", "missing"), table_path(out_dir, "rejected"))
+    d = job_output_dir(spark, "validate_applicants", out_dir)
+    write_table(v.where(~F.col("valid")).select("sk_id_curr", "missing"), table_path(d, "rejected"))
     return v
 
 

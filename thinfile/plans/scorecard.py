@@ -34,8 +34,7 @@ def grouped(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_split(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     g = grouped(spark, folder)
-    if out_dir:
-        write_table(SM.split_overlaps(g), table_path(out_dir, "split_overlaps"))
+    write_table(SM.split_overlaps(g), table_path(job_output_dir(spark, "group_split", out_dir), "split_overlaps"))
     return g.select("loan_id", "account_id", F.col("label").cast("int"), "split")
 
 
@@ -170,9 +169,9 @@ def leakage_audit(spark: SparkSession, folder: str, threshold: float = 0.5) -> D
 def bank_payload_ledger(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     req = Tables(spark, folder).loan_requests
     rows = BP.bank_payload_ledger(req)
-    if out_dir:
-        write_table(BP.standing_orders(req), table_path(out_dir, "standing_orders"))
-        write_table(BP.empty_payloads(req), table_path(out_dir, "empty_payloads"))
+    d = job_output_dir(spark, "bank_payload_ledger", out_dir)
+    write_table(BP.standing_orders(req), table_path(d, "standing_orders"))
+    write_table(BP.empty_payloads(req), table_path(d, "empty_payloads"))
     return rows
 
 
@@ -236,6 +235,5 @@ def behaviour_sub_scores(spark: SparkSession, folder: str, as_of=None) -> tuple[
 
 def behaviour_score(spark: SparkSession, folder: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     scores, log = behaviour_sub_scores(spark, folder, as_of)
-    if out_dir:
-        write_table(log, table_path(out_dir, "fetch_log"), mode="append")
+    write_table(log, table_path(job_output_dir(spark, "behaviour_score", out_dir), "fetch_log"), mode="append")
     return scores
