@@ -10,9 +10,12 @@ id, so a replayed batch overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+import sys
+
 import os
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,11 @@ from thinfile.session import job_output_dir, table_path
 from thinfile.sources.tables import read_table, table_location
 
 
+# Executors need only pyspark, numpy and pandas: the batch functions of
+# this module travel with the task by value instead of by module import.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A table as a file stream. A table stored as one file is streamed
     from its folder with a file-name filter; a table stored as a folder of
