@@ -221,7 +221,10 @@ def target_encode_oof(apps: DataFrame, fold: str = "fold", m: float = SMOOTHING)
         "column_name", "value", fold, (F.col("_tc") - F.col("_c")).alias("n"), (F.col("_ts") - F.col("_s")).alias("s")
     )
     g = _global_mean(apps)
-    j = long.join(stats, ["column_name", "value", fold], "left").withColumn("_o", F.lit(1)).join(F.broadcast(g), "_o")
+    # One row per (column, value, fold): small next to the applicants, and a
+    # hot category (for example "Unknown") must not pull its rows into one
+    # task, so the statistics are broadcast when their size allows it.
+    j = long.join(broadcast_if_small(stats), ["column_name", "value", fold], "left").withColumn("_o", F.lit(1)).join(F.broadcast(g), "_o")
     enc = (F.coalesce(F.col("s"), F.lit(0.0)) + m * F.col("g")) / (F.coalesce(F.col("n"), F.lit(0)) + m)
     j = j.select("sk_id_curr", fold, "column_name", enc.alias("enc"))
     wide = j.groupBy("sk_id_curr", fold).agg(
