@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.operators import ledger as L
-from thinfile.session import job_output_dir, table_path, write_table
+from thinfile.session import job_output_dir, materialised, table_path, write_table
 from thinfile.sources.tables import Tables
 
 
@@ -98,9 +98,10 @@ def default_rate_by_stability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Training set for model fitting, materialised once (checkpoint) so the
-    iterative fits downstream do not recompute the ledger join."""
-    return training_set(spark, folder).checkpoint(eager=True)
+    """Training set for model fitting, materialised once per session and
+    folder (checkpoint) so the fits downstream do not recompute the ledger
+    join."""
+    return materialised(spark, ("behaviour_training_rows", folder), lambda: training_set(spark, folder))
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession", "L", "Tables")]

@@ -29,7 +29,7 @@ _FITS: dict[tuple, dict] = {}
 def grouped(spark: SparkSession, folder: str) -> DataFrame:
     """Training set with each loan's account split, materialised once."""
     ts = B.training_rows(spark, folder)
-    return SM.group_split(ts, "account_id", "label").checkpoint(eager=True)
+    return materialised(spark, ("behaviour_grouped", folder), lambda: SM.group_split(ts, "account_id", "label"))
 
 
 def group_split(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
