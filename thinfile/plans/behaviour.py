@@ -104,4 +104,3 @@ def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     return materialised(spark, ("behaviour_training_rows", folder), lambda: training_set(spark, folder))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession", "L", "Tables")]
