@@ -67,8 +67,13 @@ def state_columns(reduced: DataFrame) -> DataFrame:
 
 
 def consent_state(events: DataFrame, as_of=None) -> DataFrame:
-    """One row per borrower seen in the log and each of the three sources."""
-    ev = distinct_events(_as_of_filter(events, as_of))
+    """One row per borrower seen in the log and each of the three sources.
+
+    Repeated deliveries of an event are copies, and both the borrower list
+    and the latest grant and revoke are unchanged by copies, so no shuffle
+    by event id is needed.
+    """
+    ev = _as_of_filter(events, as_of)
     borrowers = ev.select("borrower_id").distinct()
     grid = borrowers.select(
         "borrower_id", F.explode(F.array(*[F.lit(s) for s in SOURCES])).alias("source_id")
