@@ -163,3 +163,17 @@ def test_consent_state_rules(spark):
     assert not early[("a", "ecommerce")].consented
     fetches = {r.event_id: r.reason for r in C.fetches_without_consent(ev).collect()}
     assert fetches == {8: "never_granted"}
+
+
+def test_prefix_max_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from thinfile.functions.ranking import prefix_max
+
+    rnd = random.Random(11)
+    rows = [("hot" if i % 3 else f"k{i % 17}", i, rnd.randint(0, 1000)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = {r.t: r.m for r in prefix_max(df, ["k"], ["t"], {"m": F.col("v")}).collect()}
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    want = {r.t: r.m for r in df.select("t", F.max("v").over(w).alias("m")).collect()}
+    assert got == want

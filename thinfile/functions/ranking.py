@@ -179,3 +179,36 @@ def row_ranks(
     )
     out = local.join(offsets, on=[*keys, "_pid"], how="inner")
     return out.withColumn("_rank", F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off")
+
+
+def prefix_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: dict[str, object],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """For every row, the maximum of each expression in ``values`` over the
+    earlier rows of its key in ``order`` (the row itself excluded).
+
+    Rows are range-partitioned on ``(keys, order)``, so a key with a very
+    large share of rows still spans many tasks; each task takes local
+    running maxima, and the maxima of earlier tasks come from a small table
+    with one row per key and task.
+    """
+    keys = list(keys)
+    order = list(order)
+    n = num_partitions or shuffle_partitions(df.sparkSession)
+    base = df.select("*", *[_as_col(e).alias(f"_pm_{k}") for k, e in values.items()])
+    ranged = _pinned(base.repartitionByRange(n, *[F.col(c) for c in keys + order]))
+    local_w = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[F.max(f"_pm_{k}").over(local_w).alias(f"_pl_{k}") for k in values])
+    parts = ranged.groupBy(*keys, "_pid").agg(*[F.max(f"_pm_{k}").alias(f"_pp_{k}") for k in values])
+    off_w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(*keys, "_pid", *[F.max(f"_pp_{k}").over(off_w).alias(f"_po_{k}") for k in values])
+    j = local.join(offsets, on=[*keys, "_pid"], how="inner")
+    out = j.select(
+        *df.columns,
+        *[F.greatest(F.col(f"_pl_{k}"), F.col(f"_po_{k}")).alias(k) for k in values],
+    )
+    return out

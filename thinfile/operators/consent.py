@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thinfile.functions.ranking import prefix_max
+
 # The three data sources a borrower can consent to, spelled exactly.
 SOURCES = ("ecommerce", "merchantRatings", "behaviour")
 GRANTED = "CONSENT_GRANTED"
@@ -130,24 +132,20 @@ def fetches_without_consent(events: DataFrame) -> DataFrame:
 
     The state before each event is a running maximum over the events of the
     same borrower and source, in ``(ts, event_id)`` order, excluding the
-    event itself.
+    event itself; the skew-safe prefix maximum keeps a very active borrower
+    from landing in one task.
     """
     ev = distinct_events(events)
     key = F.struct("ts", "event_id")
-    w = (
-        Window.partitionBy("borrower_id", "source_id")
-        .orderBy("ts", "event_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    known = ev.where(known_source())
-    with_state = known.select(
-        "event_id",
-        "ts",
-        "borrower_id",
-        "source_id",
-        "type",
-        F.max(F.when(F.col("type") == GRANTED, key)).over(w).alias("g"),
-        F.max(F.when(F.col("type") == REVOKED, key)).over(w).alias("r"),
+    known = ev.where(known_source()).select("event_id", "ts", "borrower_id", "source_id", "type")
+    with_state = prefix_max(
+        known,
+        ["borrower_id", "source_id"],
+        ["ts", "event_id"],
+        {
+            "g": F.when(F.col("type") == GRANTED, key),
+            "r": F.when(F.col("type") == REVOKED, key),
+        },
     ).where(F.col("type") == FETCHED)
     g, r = F.col("g"), F.col("r")
     active = g.isNotNull() & ~(r.isNotNull() & (r > g))
