@@ -52,6 +52,10 @@ def read_sql(module_file: str, name: str) -> str:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (float, int)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
     if isinstance(v, float) and math.isnan(v):
         return None
     try:
