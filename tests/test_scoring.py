@@ -58,6 +58,7 @@ def test_upsert_last_write_wins_and_patch_rules(spark):
     def t(h):
         return dt.datetime(2025, 1, 1, h)
 
+    # made-up borrowers and names for the test
     rows = [
         (1, t(1), "a", "status", None, None, None, "Approve"),  # before any submit: rejected
         (2, t(2), "a", "submit", "Ann", True, None, "Review"),
