@@ -73,7 +73,11 @@ def income_cap(apps: DataFrame, q: float = INCOME_CAP_Q, approx: bool = False) -
 
 
 def with_income_cap(apps: DataFrame, cap: DataFrame) -> DataFrame:
-    j = apps.withColumn("_o", F.lit(1)).join(F.broadcast(cap.withColumn("_o", F.lit(1))), "_o", "left").drop("_o")
+    """Adds ``cap`` (one number, read once from the one-row ``cap`` table)
+    and the capped ``monthly_income``."""
+    row = cap.first()
+    value = row["cap"] if row is not None else None
+    j = apps.withColumn("cap", F.lit(value).cast("double"))
     return j.withColumn(
         "monthly_income", F.when(F.col("amt_income_total").isNull(), F.lit(None)).otherwise(F.least("amt_income_total", "cap"))
     )
@@ -200,8 +204,9 @@ def _categories_long(apps: DataFrame, fold: str | None) -> DataFrame:
     return apps.select(*cols, F.explode(vals).alias("c")).select(*[c for c in ["sk_id_curr", "y", fold] if c], "c.column_name", "c.value")
 
 
-def _global_mean(apps: DataFrame) -> DataFrame:
-    return apps.agg(F.avg(F.col("target").cast("double")).alias("g")).withColumn("_o", F.lit(1))
+def _global_mean(apps: DataFrame) -> float:
+    """Mean target of all applicants: one number, read once."""
+    return apps.agg(F.avg(F.col("target").cast("double")).alias("g")).first()["g"]
 
 
 SMOOTHING = 10.0
@@ -224,8 +229,8 @@ def target_encode_oof(apps: DataFrame, fold: str = "fold", m: float = SMOOTHING)
     # One row per (column, value, fold): small next to the applicants, and a
     # hot category (for example "Unknown") must not pull its rows into one
     # task, so the statistics are broadcast when their size allows it.
-    j = long.join(broadcast_if_small(stats), ["column_name", "value", fold], "left").withColumn("_o", F.lit(1)).join(F.broadcast(g), "_o")
-    enc = (F.coalesce(F.col("s"), F.lit(0.0)) + m * F.col("g")) / (F.coalesce(F.col("n"), F.lit(0)) + m)
+    j = long.join(broadcast_if_small(stats), ["column_name", "value", fold], "left")
+    enc = (F.coalesce(F.col("s"), F.lit(0.0)) + m * F.lit(g)) / (F.coalesce(F.col("n"), F.lit(0)) + m)
     j = j.select("sk_id_curr", fold, "column_name", enc.alias("enc"))
     wide = j.groupBy("sk_id_curr", fold).agg(
         *[F.max(F.when(F.col("column_name") == c, F.col("enc"))).alias(f"{c}_te") for c in CATEGORIES]
@@ -239,11 +244,11 @@ def target_encoding_map(apps: DataFrame, m: float = SMOOTHING) -> DataFrame:
     long = _categories_long(apps, None)
     g = _global_mean(apps)
     per = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("_s"))
-    per = per.withColumn("_o", F.lit(1)).join(F.broadcast(g), "_o")
-    rows = per.select("column_name", "value", "n", ((F.col("_s") + m * F.col("g")) / (F.col("n") + m)).alias("encoding"))
-    fallback = apps.sparkSession.createDataFrame([(c,) for c in CATEGORIES], "column_name string").withColumn("_o", F.lit(1)).join(
-        F.broadcast(g), "_o"
-    ).select("column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"), F.col("g").alias("encoding"))
+    rows = per.select("column_name", "value", "n", ((F.col("_s") + m * F.lit(g)) / (F.col("n") + m)).alias("encoding"))
+    fallback = apps.sparkSession.createDataFrame(
+        [(c, None, 0, float(g) if g is not None else None) for c in CATEGORIES],
+        "column_name string, value string, n long, encoding double",
+    )
     return rows.unionByName(fallback)
 
 

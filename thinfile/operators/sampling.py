@@ -58,19 +58,14 @@ def split_overlaps(assigned: DataFrame, group: str = "account_id") -> DataFrame:
 
 
 def class_weights(df: DataFrame, label: str = "target") -> DataFrame:
-    per = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    tot = per.agg(
-        F.sum("rows").alias("_n"),
-        F.sum(F.when(F.col(label) == 0, F.col("rows"))).alias("_n0"),
-        F.sum(F.when(F.col(label) == 1, F.col("rows"))).alias("_n1"),
-    )
-    j = per.withColumn("_o", F.lit(1)).join(F.broadcast(tot.withColumn("_o", F.lit(1))), "_o")
-    return j.select(
-        F.col(label).cast("int").alias(label),
-        "rows",
-        (F.col("_n") / (2.0 * F.col("rows"))).alias("balanced_weight"),
-        F.try_divide(F.coalesce(F.col("_n0"), F.lit(0)).cast("double"), F.col("_n1").cast("double")).alias("scale_pos_weight"),
-    )
+    """One row per class; the class counts are a handful of numbers, read
+    once and applied as literals."""
+    counts = {r[label]: r["rows"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("rows")).collect()}
+    n = sum(counts.values())
+    n0, n1 = counts.get(0, 0), counts.get(1, 0)
+    spw = n0 / n1 if n1 else None
+    rows = [(int(k), int(v), n / (2.0 * v), spw) for k, v in sorted(counts.items()) if k is not None]
+    return df.sparkSession.createDataFrame(rows, f"{label} int, rows long, balanced_weight double, scale_pos_weight double")
 
 
 def with_balanced_weight(df: DataFrame, label: str = "label", out: str = "weight") -> DataFrame:
@@ -81,8 +76,6 @@ def with_balanced_weight(df: DataFrame, label: str = "label", out: str = "weight
 
 def with_positive_weight(df: DataFrame, label: str = "target", out: str = "weight") -> DataFrame:
     """Adds weight ``n_neg/n_pos`` on positives and 1 on negatives."""
-    w = class_weights(df, label).select("scale_pos_weight").distinct()
-    j = df.withColumn("_o", F.lit(1)).join(F.broadcast(w.withColumn("_o", F.lit(1))), "_o").drop("_o")
-    return j.withColumn(out, F.when(F.col(label) == 1, F.coalesce(F.col("scale_pos_weight"), F.lit(1.0))).otherwise(F.lit(1.0))).drop(
-        "scale_pos_weight"
-    )
+    spw = [r["scale_pos_weight"] for r in class_weights(df, label).collect()]
+    w = spw[0] if spw and spw[0] is not None else 1.0
+    return df.withColumn(out, F.when(F.col(label) == 1, F.lit(float(w))).otherwise(F.lit(1.0)))
