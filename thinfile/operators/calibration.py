@@ -92,7 +92,7 @@ def quantile_score_map(scored: DataFrame, q: str = "q", steps: int = 100) -> Dat
     ranks = value_prefix_sums(d, ["_k"], "v")
     n = ranks.groupBy("_k").agg(F.sum("cnt").alias("n"))
     j = ranks.join(F.broadcast(n), "_k")
-    a, b, m = F.col("cnt_below"), F.col("cnt_below") + F.col("cnt"), F.col("n") - 1
+    m = F.col("n") - 1
     # ceil(x / d) for non-negative integers is (x + d - 1) div d
     lo = F.when(m == 0, F.lit(0)).otherwise(F.expr(f"({steps} * cnt_below + n - 2) div (n - 1)"))
     hi = F.when(m == 0, F.lit(steps)).otherwise(F.expr(f"({steps} * (cnt_below + cnt) + n - 2) div (n - 1)") - 1)

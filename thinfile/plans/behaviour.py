@@ -9,7 +9,6 @@ folder) and return the table as read back, which also cuts the lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thinfile.operators import ledger as L
 from thinfile.session import job_output_dir, materialised, table_path, write_table
