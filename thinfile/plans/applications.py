@@ -312,7 +312,15 @@ def transaction_window_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- audit
-def audit_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def audit_timeline(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Consent, identity-check and application audit events in one table;
+    the event counts per log and in total are written beside it."""
+    tl = _timeline(spark, folder)
+    write_table(audit_counts(tl), table_path(job_output_dir(spark, "audit_timeline", out_dir), "counts"))
+    return tl
+
+
+def _timeline(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     consent = C.distinct_events(t.consent_log).select(
         F.lit("consent").alias("log"), "ts", "borrower_id", F.col("type").alias("event"), F.col("event_id").alias("ref_id")
