@@ -293,8 +293,22 @@ def mask_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     return ID.mask_identifiers(Tables(spark, folder).kyc_attempts)
 
 
-def protect_columns(spark: SparkSession, folder: str, secret: str = "thinfile-demo-secret", mode: str = "GCM") -> DataFrame:
-    return ID.protect_columns(Tables(spark, folder).kyc_attempts, secret, mode)
+def protect_columns(spark: SparkSession, folder: str, secret: str = "thinfile-demo-secret", mode: str = "GCM", out_dir: str | None = None) -> DataFrame:
+    """Encrypted personal columns of identity checks. The protected table is
+    written, and the inverse job's result is checked against the original
+    columns (mismatch count written beside it)."""
+    att = Tables(spark, folder).kyc_attempts
+    d = job_output_dir(spark, "protect_columns", out_dir)
+    enc = ID.protect_columns(att, secret, mode)
+    write_table(enc, table_path(d, "protected"))
+    stored = spark.read.schema(enc.schema).parquet(table_path(d, "protected"))
+    back = ID.restore_columns(stored, secret, mode)
+    orig = att.select("attempt_id", *ID.PROTECTED)
+    diff = back.join(orig, "attempt_id", "full_outer").where(
+        ~(back["name"].eqNullSafe(orig["name"]) & back["document_number"].eqNullSafe(orig["document_number"]) & back["pan"].eqNullSafe(orig["pan"]))
+    )
+    write_table(diff.agg(F.count(F.lit(1)).alias("mismatches")), table_path(d, "round_trip"))
+    return stored
 
 
 def bureau_gate(spark: SparkSession, folder: str, registry: DataFrame | None = None) -> DataFrame:
