@@ -34,7 +34,9 @@ def normalised_number(c) -> F.Column:
     return F.upper(strip_ws(c))
 
 
-def kyc_checks(attempts: DataFrame) -> DataFrame:
+def check_columns() -> dict[str, F.Column]:
+    """The document-check flags and score as column expressions over an
+    identity-check row, so the same rule runs on tables and streams."""
     t = F.lower(F.col("document_type"))
     known = F.coalesce(t.isin(*DOCUMENT_PATTERNS), F.lit(False))
     num = normalised_number(F.col("document_number"))
@@ -58,17 +60,20 @@ def kyc_checks(attempts: DataFrame) -> DataFrame:
         + F.when(age_ok, p["age"]).otherwise(0)
         + F.when(selfie, p["selfie"]).otherwise(0)
         + F.when(number_ok & name_ok & age_ok, p["cross"]).otherwise(0)
-    )
-    out = attempts.select(
-        "attempt_id",
-        "borrower_id",
-        known.alias("known_type"),
-        number_ok.alias("number_ok"),
-        name_ok.alias("name_ok"),
-        age_ok.alias("age_ok"),
-        score.cast("int").alias("score"),
-    )
-    return out.withColumn("verified", F.col("score") >= VERIFIED_FROM)
+    ).cast("int")
+    return {
+        "known_type": known,
+        "number_ok": number_ok,
+        "name_ok": name_ok,
+        "age_ok": age_ok,
+        "score": score,
+        "verified": score >= VERIFIED_FROM,
+    }
+
+
+def kyc_checks(attempts: DataFrame) -> DataFrame:
+    cols = check_columns()
+    return attempts.select("attempt_id", "borrower_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def kyc_status(attempts: DataFrame, borrowers: DataFrame) -> DataFrame:

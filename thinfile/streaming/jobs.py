@@ -137,27 +137,8 @@ def stream_device_alerts(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def _verified_expr() -> F.Column:
-    """kyc_checks' verification rule as one column expression."""
-    t = F.lower(F.col("document_type"))
-    known = F.coalesce(t.isin(*ID.DOCUMENT_PATTERNS), F.lit(False))
-    num = ID.normalised_number(F.col("document_number"))
-    pat = F.lit(False)
-    for typ, p in ID.DOCUMENT_PATTERNS.items():
-        pat = F.when(t == typ, F.coalesce(num.rlike(p), F.lit(False))).otherwise(pat)
-    name_ok = F.coalesce(F.length(ID.trim_ws(F.col("name"))).between(2, 100), F.lit(False))
-    age = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("dob").cast("timestamp"))).cast("double") / F.lit(86_400_000_000.0 * 365.25)
-    age_ok = F.coalesce(F.col("dob").isNotNull() & (age >= 18) & (age <= 100), F.lit(False))
-    number_ok, name_ok, age_ok = known & pat, known & name_ok, known & age_ok
-    pts = ID.POINTS
-    score = (
-        F.when(known, pts["type"]).otherwise(0)
-        + F.when(number_ok, pts["number"]).otherwise(0)
-        + F.when(name_ok, pts["name"]).otherwise(0)
-        + F.when(age_ok, pts["age"]).otherwise(0)
-        + F.when(known & F.coalesce(F.col("has_selfie"), F.lit(False)), pts["selfie"]).otherwise(0)
-        + F.when(number_ok & name_ok & age_ok, pts["cross"]).otherwise(0)
-    )
-    return score >= ID.VERIFIED_FROM
+    """The document-check verification rule, as used by kyc_checks."""
+    return ID.check_columns()["verified"]
 
 
 def device_alert_view(spark: SparkSession, updates: str) -> DataFrame:
