@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thinfile.llm import decontamination, mixing, quality_rules, secrets, simhash
+from thinfile.llm import decontamination, fluency, language_id, lm_scoring, mixing, quality_rules, secrets, simhash, surrogates, url_rules
 from thinfile.sources.tables import read_table
 
 
@@ -29,6 +31,15 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document. The model learns from all but
+    one document in seven, chosen by a checksum of the id."""
+    docs = read_table(spark, folder, "documents")
+    held_out = lambda: F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2, F.lit(False))
+    scores = lm_scoring.score_texts(docs, ~held_out())
+    return scores.select("doc_id", held_out().alias("held_out"), *scores.columns[1:])
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.group_duplicates(read_table(spark, folder, "documents")).drop("text_hash")
@@ -45,3 +56,35 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter("secrets", lambda s: s["kind"] < 3)
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"), F.sha2(secrets.describe(known), 256).alias("base_sha256"), secrets.describe(F.col("secrets")).alias("spans"))
+
+
+#: Sites that editors have decided on.
+LISTED_SITES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's address. Pages labelled toxic or of low quality teach the mined rules."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("unwanted"))
+    return url_rules.judge(pages, pages.join(labels, "page_id"), LISTED_SITES)
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page; documents with a language teach the text model."""
+    return language_id.identify(read_table(spark, folder, "pages"), read_table(spark, folder, "documents"))
+
+
+def judge_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity and verdict of every document under a model of the texts that people rated good."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return fluency.judge(read_table(spark, folder, "documents"), trusted)
+
+
+def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates for personal data.
+
+    The key is the session setting ``thinfile.surrogates.key``. Where it is
+    unset, each call draws its own, and surrogates of two calls do not match.
+    """
+    key = spark.conf.get("thinfile.surrogates.key", None) or uuid.uuid4().hex
+    return surrogates.replace_personal_data(read_table(spark, folder, "documents"), key)

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
@@ -170,19 +171,46 @@ def map_texts(docs: DataFrame, text: str, fields: str, compute: Callable[[Block]
     source = docs.select(*[_column(docs, c) for c in kept], _column(docs, text).cast("string").alias("__text"))
     schema = StructType([*source.select(*[_column(source, c) for c in kept]).schema, *new])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_schema
+    types = to_arrow_schema(new)
 
-        types = to_arrow_schema(new)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(batch.schema.get_field_index("__text"))
             parts = [compute(block) for _, block in blocks(column, size)]
             if parts:
-                made = [pa.concat_arrays([pa.array(p[f.name], f.type) for p in parts]) for f in types]
+                made = [pa.concat_arrays([_array(p[f.name], f.type) for p in parts]) for f in types]
                 yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(kept))] + made, names=[*kept, *names])
 
     return source.mapInArrow(run, schema)
 
 
+def flat_map_texts(docs: DataFrame, text: str, others: list[str], fields: str, compute: Callable[..., dict[str, object]], size: int = BLOCK_BYTES) -> DataFrame:
+    """Rows that ``compute`` makes of each block of texts, any number of them.
+
+    ``compute`` gets the block and, as numpy arrays, its values of the columns
+    ``others``.
+    """
+    source = docs.select(_column(docs, text).cast("string").alias("__text"), *[_column(docs, c) for c in others])
+    types = to_arrow_schema(StructType.fromDDL(fields))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, block in blocks(batch.column(0), size):
+                values = [batch.column(i + 1)[rows].to_numpy(zero_copy_only=False) for i in range(len(others))]
+                made = compute(block, *values)
+                yield pa.RecordBatch.from_arrays([_array(made[f.name], f.type) for f in types], names=[f.name for f in types])
+
+    return source.mapInArrow(run, fields)
+
+
+def ragged(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One list for each document, from all its values in order."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(values))
+
+
+def _array(values: object, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def _column(frame: DataFrame, name: str):
     return frame["`" + name.replace("`", "``") + "`"]
