@@ -63,19 +63,26 @@ class Tokens:
         self.offsets = words.offsets + np.arange(len(words.offsets))
         self.doc = np.insert(words.doc, ends, np.arange(len(texts)))
         self.hashes = np.insert(words.hashes(), ends, END_HASH)
-        self.starts = np.insert(words.starts, ends, -1)
-        self.ends = np.insert(words.ends, ends, -1)
-        self.data = words.block.data
+        self.data = np.append(words.block.data, np.uint8(END))
+        self.starts = np.insert(words.starts, ends, len(self.data) - 1)
+        self.ends = np.insert(words.ends, ends, len(self.data))
         number = np.zeros(len(self.hashes), np.int64)
         for n, cue in enumerate(cues, 1):
             number[self.hashes == cue] = n
         place = np.maximum.accumulate(np.where(number > 0, np.arange(len(number)), 0)) if len(number) else number
         before = np.concatenate([[0], place[:-1]]) if len(place) else place
         self.cue = np.where(before >= self.offsets[:-1][self.doc], number[before], 0)
-        self.keys = mix(self.hashes + self.cue.astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
+        self.keys = token_keys(self.hashes, self.cue)
 
-    def text(self, i: int) -> str:
-        return "\n" if self.starts[i] < 0 else self.data[self.starts[i] : self.ends[i]].tobytes().decode()
+    def spelling(self, chosen: np.ndarray) -> Block:
+        """The chosen tokens' texts."""
+        starts, sizes = self.starts[chosen], self.ends[chosen] - self.starts[chosen]
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        return Block(self.data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])], offsets)
+
+
+def token_keys(hashes: np.ndarray, cue: np.ndarray) -> np.ndarray:
+    return mix(hashes + cue.astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
 
 
 END_HASH = Block.of(["\n"]).hashes(np.array([0]), np.array([1]))[0]
@@ -98,8 +105,9 @@ class Decisions:
 
 
 def decisions(words: Block, cue: np.ndarray, code: Code, table_bits: int) -> Decisions:
-    """The binary decisions of tokens (each a document of ``words``, a word
-    followed by a space or the end mark), with their slots in every table."""
+    """The binary decisions of tokens (each a document of ``words``), which are
+    coded with a space after each, and their slots in every table."""
+    words = Block(np.insert(words.data, words.offsets[1:], SPACE), words.offsets + np.arange(len(words.offsets)))
     at = np.arange(len(words.data))
     token = np.repeat(np.arange(len(words)), np.diff(words.offsets))
     begin = words.offsets[:-1][token]
@@ -171,11 +179,6 @@ def cost(refined: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return -np.logaddexp(0, np.where(bits == 1, -refined, refined)) / np.float32(np.log(10))
 
 
-def spelled(words: list[str]) -> Block:
-    """Tokens as they are coded: a space ends a word, the end mark stands alone."""
-    return Block.of([w if w == "\n" else w + " " for w in words])
-
-
 @dataclass
 class Model:
     code: Code
@@ -190,7 +193,7 @@ class Model:
         mixer, table_bits = Mixer(), int(counts.shape[1]).bit_length() - 1
         for turn, text in enumerate(tuning):
             tokens = Tokens(Block.of([text]), cues)
-            d = decisions(spelled([tokens.text(i) for i in range(len(tokens.doc))]), tokens.cue, code, table_bits)
+            d = decisions(tokens.spelling(np.arange(len(tokens.doc))), tokens.cue, code, table_bits)
             own = np.empty((CONTEXTS, len(d.bits), 2), np.float32)
             for k in range(CONTEXTS):
                 slots, where = np.unique(d.slots[k], return_inverse=True)

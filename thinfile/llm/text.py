@@ -72,6 +72,9 @@ class Block:
         raw = [(t or "").encode() for t in texts]
         return cls(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
 
+    def strings(self) -> pa.Array:
+        return pa.StringArray.from_buffers(len(self), pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data))
+
     def take(self, keep: np.ndarray) -> Block:
         """The block with only the documents that ``keep`` marks."""
         if keep.all():
