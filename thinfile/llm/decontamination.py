@@ -61,7 +61,7 @@ def pack(words: np.ndarray, bits: int, n: int) -> np.ndarray:
     keys = np.zeros(len(words), np.uint64)
     for k in range(n):
         keys <<= np.uint64(bits)
-        keys[: len(words) - k] |= words[k:].astype(np.uint64)
+        keys[: max(0, len(words) - k)] |= words[k:].astype(np.uint64)
     return keys
 
 

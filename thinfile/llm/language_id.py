@@ -35,7 +35,7 @@ def bucket(found: np.ndarray) -> np.ndarray:
 def visible(block: Block) -> Block:
     """Page texts without markup, in lower case."""
     data = block.data.tobytes()
-    return Block.of([MARKUP.sub(b" ", data[a:b]).decode(errors="replace") for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]).lowered()
+    return Block.of([b" ".join(MARKUP.sub(b" ", data[a:b]).split()).decode(errors="replace") for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]).lowered()
 
 
 def text_models(docs: DataFrame) -> tuple[list[str], np.ndarray]:

@@ -21,6 +21,8 @@ SHARE = 1.5
 MOST = 2.0
 #: Ranges of keys whose running sums are made apart, so that no source is one task.
 KEY_RANGES = 4096
+#: Sources whose limits, five numbers and a name each, are sent to every task.
+SENT_SOURCES = 100_000
 SIGNS = byte_set(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 
@@ -83,7 +85,9 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
     running = F.sum("size").over(Window.partitionBy("source").orderBy(F.desc("key"))) + F.col("above")
     # a document belongs to the mix if at least half of it fits
     first_out = inside.withColumn("fits", running - F.col("size") / 2 <= F.col("budget")).groupBy("source").agg(F.min(F.when(F.col("fits"), F.col("key"))).alias("lowest"), F.max("r").alias("r"))
-    limits = targets.join(first_out.withColumnRenamed("source", "s"), targets["source"].eqNullSafe(F.col("s")), "left").select("source", "source_size", "target", "epochs", F.coalesce("lowest", (F.col("r") + 1) / KEY_RANGES, F.when(F.col("budget") > 0, 0.0).otherwise(2.0)).alias("least_key"))
+    limits = targets.join(first_out.withColumnRenamed("source", "s"), targets["source"].eqNullSafe(F.col("s")), "left").select("source", "source_size", "target", "epochs", F.coalesce("lowest", (F.col("r") + 1) / KEY_RANGES, F.when(F.col("budget") > 0, 0.0).otherwise(2.0)).alias("least_key")).checkpoint()
+    # with few sources the texts stay where they are; otherwise they are shuffled by source
+    limits = F.broadcast(limits) if limits.count() <= SENT_SOURCES else limits
     joined = sized.join(limits, sized["__source"].eqNullSafe(limits["source"]))
     copies = (F.col("epochs") + (F.col("__key") >= F.col("least_key")).cast("long")).cast("long")
     return joined.select(*[sized[f"`{c}`"] for c in kept], "size", limits["source_size"], "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))

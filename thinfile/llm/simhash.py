@@ -68,6 +68,11 @@ def block_masks(max_bits: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits; the sign bit counts like any other."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def stars(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the fingerprints of one group as far as their
     distances do: a search from one fingerprint claims all it reaches, so
@@ -77,7 +82,7 @@ def stars(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
         root, left = left[0], left[1:]
         frontier = [root]
         while frontier and len(left):
-            near = np.bitwise_count(left ^ frontier.pop()) <= max_bits
+            near = distance(left, frontier.pop()) <= max_bits
             if near.any():
                 reached = left[near]
                 nodes.append(reached)
@@ -93,7 +98,7 @@ def _link_runs(groups: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[n
     starts = np.flatnonzero(np.concatenate([[True], (groups[1:] != groups[:-1]).any(axis=1)]))
     sizes = np.diff(np.concatenate([starts, [len(groups)]]))
     two = starts[sizes == 2]
-    two = two[np.bitwise_count(prints[two] ^ prints[two + 1]) <= max_bits]
+    two = two[distance(prints[two], prints[two + 1]) <= max_bits]
     found = [(prints[two + 1], prints[two]), *(stars(prints[s : s + n], max_bits) for s, n in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True))]
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
