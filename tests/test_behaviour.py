@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_query, read_sql
+from table_compare import assert_same_rows, duck_query, read_sql
 from thinfile.operators import ledger as L
 from thinfile.plans import behaviour as B
 
