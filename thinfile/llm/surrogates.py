@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from thinfile.session import ensure_checkpoint_dir
 
+#: Texts with a later draw up to which those draws are sent to every task.
+SENT_TEXTS = 50_000
 #: Forms of address with the gender and script of the names after them.
 TITLES = {
     ("m", "latin"): ("Mr", "Herr", "Señor", "Monsieur"),
@@ -123,7 +125,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     kind = kind_of(F.col("entity"))
     spelled = listed.withColumn("kind", kind).withColumn("form", normal_form(F.col("kind"), F.col("entity")))
     # texts that hold an entity with a later draw, and those draws
-    later = spelled.join(redrawn, ["kind", "form"]).groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("entity", "draw"))).alias("__draws"))
+    later = spelled.join(redrawn, ["kind", "form"]).groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("entity", "draw"))).alias("__draws")).checkpoint()
+    later = F.broadcast(later) if later.count() <= SENT_TEXTS else later
     kept = [c for c in docs.columns if c != "n_entities"]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], found.alias("__found"), F.xxhash64(body).alias("__hash"))
     rows = rows.join(later, F.col("__hash") == F.col("text_hash"), "left")
