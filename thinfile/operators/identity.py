@@ -176,14 +176,15 @@ PROTECTED = ("name", "document_number", "pan")
 
 def protect_columns(df: DataFrame, secret: str, mode: str = "GCM", cols=PROTECTED, id_col: str = "attempt_id") -> DataFrame:
     """AES-256 encrypt ``cols`` with the SHA-256 digest of ``secret``; the
-    plaintext columns are dropped."""
+    plaintext columns are dropped. A keyed digest before each value tells a
+    wrong key, which the padding of CBC mode alone does not."""
     key = F.unhex(F.sha2(F.lit(secret), 256))
     padding = "DEFAULT" if mode.upper() == "GCM" else "PKCS"
     out = [F.col(id_col)]
     for c in cols:
         out.append(
             F.when(F.col(c).isNull(), F.lit(None).cast("binary"))
-            .otherwise(F.aes_encrypt(F.col(c).cast("binary"), key, F.lit(mode.upper()), F.lit(padding)))
+            .otherwise(F.aes_encrypt(F.concat(_keyed_digest(F.col(c), secret), F.col(c)).cast("binary"), key, F.lit(mode.upper()), F.lit(padding)))
             .alias(f"{c}_enc")
         )
     return df.select(*out)
@@ -195,13 +196,19 @@ def restore_columns(df: DataFrame, secret: str, mode: str = "GCM", cols=PROTECTE
     padding = "DEFAULT" if mode.upper() == "GCM" else "PKCS"
     return df.select(
         F.col(id_col),
-        *[
-            F.try_aes_decrypt(F.col(f"{c}_enc"), key, F.lit(mode.upper()), F.lit(padding)).cast("string").alias(c)
-            for c in cols
-        ],
+        *[_checked(F.try_aes_decrypt(F.col(f"{c}_enc"), key, F.lit(mode.upper()), F.lit(padding)).cast("string"), secret).alias(c) for c in cols],
     )
 
 
+def _keyed_digest(value: F.Column, secret: str) -> F.Column:
+    return F.sha2(F.concat(F.lit(secret), value), 256)
+
+
+def _checked(plain: F.Column, secret: str) -> F.Column:
+    value = F.substring(plain, 65, 2**31 - 1)
+    return F.when(F.substring(plain, 1, 64) == _keyed_digest(value, secret), value)
+
+
 def bureau_gate(apps: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """Route by tax id: a malformed one is ``invalid_pan``; a known one with
     history goes to traditional lending; all else proceeds."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thinfile.operators.identity import trim_ws
 from thinfile.session import broadcast_if_small
 
 STATUSES = ("Approve", "Review", "Reject", "Verify")
@@ -21,7 +22,7 @@ PERSONAL_AMOUNT = 35000.0
 
 
 def _answer_ok(x) -> F.Column:
-    t = F.trim(x)
+    t = trim_ws(x)
     return x.isNotNull() & t.rlike("^[+-]?[0-9]{1,9}$") & t.cast("int").between(0, OPTIONS - 1)
 
 
@@ -43,7 +44,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         valid.alias("valid"),
         "reason",
         F.when(F.col("reason") == "value", F.col("_bad")).cast("int").alias("bad_index"),
-        F.when(valid, F.transform(F.col("_a"), lambda x: F.trim(x).cast("int"))).alias("answers_int"),
+        F.when(valid, F.transform(F.col("_a"), lambda x: trim_ws(x).cast("int"))).alias("answers_int"),
     )
 
 

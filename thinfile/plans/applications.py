@@ -3,6 +3,8 @@ application store, scoring, fraud, identity and the loan book."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +49,13 @@ def consent_gate(spark: SparkSession, folder: str, as_of=None, out_dir: str | No
     return released
 
 
-def review_gate(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def review_gate(spark: SparkSession, folder: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Reviews of consenting businesses; the fetch events are appended to a
+    fetch log under ``out_dir``."""
     t = Tables(spark, folder)
     biz = RQ.upsert_applications(t.loan_requests).where(F.col("is_business"))
-    released, _ = C.consent_gate(t.merchant_reviews, t.consent_log, "merchantRatings", as_of, biz)
+    released, log = C.consent_gate(t.merchant_reviews, t.consent_log, "merchantRatings", as_of, biz)
+    write_table(log, table_path(job_output_dir(spark, "review_gate", out_dir), "fetch_log"), mode="append")
     return released
 
 
@@ -293,10 +298,13 @@ def mask_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     return ID.mask_identifiers(Tables(spark, folder).kyc_attempts)
 
 
-def protect_columns(spark: SparkSession, folder: str, secret: str = "thinfile-demo-secret", mode: str = "GCM", out_dir: str | None = None) -> DataFrame:
+def protect_columns(spark: SparkSession, folder: str, secret: str | None = None, mode: str = "GCM", out_dir: str | None = None) -> DataFrame:
     """Encrypted personal columns of identity checks. The protected table is
     written, and the inverse job's result is checked against the original
-    columns (mismatch count written beside it)."""
+    columns (mismatch count written beside it). The secret comes from the
+    session setting ``thinfile.protect.secret`` unless given; without either,
+    the table is encrypted for this run only."""
+    secret = secret or spark.conf.get("thinfile.protect.secret", None) or uuid.uuid4().hex
     att = Tables(spark, folder).kyc_attempts
     d = job_output_dir(spark, "protect_columns", out_dir)
     enc = ID.protect_columns(att, secret, mode)
@@ -311,9 +319,16 @@ def protect_columns(spark: SparkSession, folder: str, secret: str = "thinfile-de
     return stored
 
 
-def bureau_gate(spark: SparkSession, folder: str, registry: DataFrame | None = None) -> DataFrame:
-    cur = current_applications(Tables(spark, folder).loan_requests)
-    return ID.bureau_gate(cur, registry)
+def bureau_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Route of every current application, by what the credit bureau knows of its tax id."""
+    t = Tables(spark, folder)
+    return ID.bureau_gate(current_applications(t.loan_requests), t.bureau_registry)
+
+
+def document_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each current application's seven document slots that are filled."""
+    t = Tables(spark, folder)
+    return P.document_completeness(current_applications(t.loan_requests), t.application_documents)
 
 
 # ---------------------------------------------------------------- payments

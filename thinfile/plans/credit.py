@@ -16,7 +16,7 @@ from thinfile.operators import sampling as SM
 from thinfile.operators import scoring as S
 from thinfile.operators import trees as T
 from thinfile.operators import validation as V
-from thinfile.session import job_output_dir, table_path, write_table
+from thinfile.session import job_output_dir, once_per_input, table_path, write_table
 from thinfile.sources.tables import Tables
 
 FOLD_SEED = "fold-v1"
@@ -94,9 +94,6 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- model
-_MODELS: dict[tuple, dict] = {}
-
-
 def _prepared(spark: SparkSession, folder: str) -> DataFrame:
     """Features with split, materialised once (checkpoint) so the fits do
     not recompute the feature joins."""
@@ -106,18 +103,18 @@ def _prepared(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fitted_credit_model(spark: SparkSession, folder: str, mode: str = "final") -> dict:
-    key = (id(spark), folder, mode)
-    if key in _MODELS:
-        return _MODELS[key]
+    """The tree model with its data and calibration, fitted once while the tables stay as they are."""
+    return once_per_input(spark, ("credit_model", folder, mode), lambda: _fit_credit_model(spark, folder, mode))
+
+
+def _fit_credit_model(spark: SparkSession, folder: str, mode: str) -> dict:
     data = _prepared(spark, folder)
     train = SM.with_positive_weight(data.where(F.col("split") == "train"), "target", "weight")
     val = data.where(F.col("split") == "validation")
     tm = T.fit_boosted_trees(train, list(A.ALL_FEATURES), "target", "weight", validation=val, mode=mode)
     val_scored = T.score_trees(val, tm).join(val.select("sk_id_curr", "target"), "sk_id_curr")
     a, b, rows = CAL.fit_platt(val_scored, "p", "target")
-    out = {"data": data, "model": tm, "platt": (a, b, rows)}
-    _MODELS[key] = out
-    return out
+    return {"data": data, "model": tm, "platt": (a, b, rows)}
 
 
 def fit_boosted_trees(spark: SparkSession, folder: str, mode: str = "final") -> DataFrame:
@@ -188,7 +185,11 @@ def path_contributions(spark: SparkSession, folder: str) -> DataFrame:
 def reason_codes(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Top ``n`` exact SHAP reason codes per applicant."""
     m = fitted_credit_model(spark, folder)
-    sv = T.shap_values(m["data"], m["model"])
+    return _reason_codes(m["data"], m["model"], n)
+
+
+def _reason_codes(rows: DataFrame, model, n: int) -> DataFrame:
+    sv = T.shap_values(rows, model)
     w = Window.partitionBy("sk_id_curr").orderBy(F.abs("shap").desc(), "feature")
     ranked = sv.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(
@@ -216,17 +217,17 @@ def top_factors(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 # Advice per feature, with a generic tip for applicants with no
 # risk-raising factor.
 TIPS = {
-    "income_stability": "Maintain consistent employment for 6+ months",
-    "salary_consistency": "Ensure regular salary credits to your account",
-    "spending_ratio": "Reduce loan annuity-to-income ratio",
-    "savings_ratio": "Increase your savings-to-income ratio",
-    "cash_flow_stability": "Maintain stable and positive cash flow patterns",
-    "bill_payment_consistency": "Pay all bills and EMIs on time consistently",
-    "failed_tx_ratio": "Reduce failed transaction frequency",
-    "merchant_diversity": "Diversify your digital payment patterns",
-    "documents_provided": "Submit all requested documents for verification",
+    "income_stability": "A longer time in the same job lowers this risk; apply again after a few more months.",
+    "salary_consistency": "Have your pay arrive in one account on a fixed day.",
+    "spending_ratio": "Choose a smaller loan or a longer term, so the instalment takes less of your income.",
+    "savings_ratio": "Set a fixed amount aside each month before you apply.",
+    "cash_flow_stability": "Spread large expenses so that months end with money left.",
+    "bill_payment_consistency": "Clear overdue instalments first, then keep each due date.",
+    "failed_tx_ratio": "Check your balance before payments are taken, so that none bounce.",
+    "merchant_diversity": "Use the account for everyday purchases, not only for transfers.",
+    "documents_provided": "Upload the documents that are still missing from your application.",
 }
-GENERIC_TIP = "Increase UPI transaction frequency"
+GENERIC_TIP = "Nothing stands out against you; keep your accounts and payments as they are."
 
 
 def improvement_tips(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
@@ -238,7 +239,7 @@ def improvement_tips(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     names = F.array(*[F.lit(f) for f in feats])
     tip_map = F.create_map(*[x for k, v in TIPS.items() for x in (F.lit(k), F.lit(v))])
     fname = F.element_at(names, F.col("feature") + 1)
-    tip = F.coalesce(F.element_at(tip_map, fname), F.concat(F.lit("Improve your "), F.regexp_replace(fname, "_", " "), F.lit(" score")))
+    tip = F.coalesce(F.element_at(tip_map, fname), F.concat(F.lit("Ask the lender how this figure was measured: "), F.regexp_replace(fname, "_", " ")))
     ranked = r.select("sk_id_curr", F.col("rank").cast("int"), "feature", "contribution", tip.alias("tip"))
     none = m["data"].select("sk_id_curr").join(ranked.select("sk_id_curr").distinct(), "sk_id_curr", "left_anti").select(
         "sk_id_curr", F.lit(1).alias("rank"), F.lit(None).cast("int").alias("feature"), F.lit(None).cast("double").alias("contribution"), F.lit(GENERIC_TIP).alias("tip")
@@ -261,7 +262,8 @@ def feature_importance(spark: SparkSession, folder: str, top: int = 20) -> DataF
 def credit_service_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score each applicant record as the model service does: serving-mode
     features with the frozen encoding map, the tree model, Platt and PDO,
-    risk level, the top reason code and an audit entry."""
+    risk level, the five strongest reason codes and an audit entry. The
+    entry's input hash covers what the model reads, never the label."""
     from thinfile.sources.audit import prediction_rows
 
     t = Tables(spark, folder)
@@ -270,12 +272,15 @@ def credit_service_scoring(spark: SparkSession, folder: str) -> DataFrame:
     serving = A.applicant_features(apps, mode="serving")
     enc = A.target_encode_apply(apps, A.target_encoding_map(apps))
     rest = m["data"].select("sk_id_curr", *A.BUREAU_FEATURES, *A.PRIOR_FEATURES)
-    feats = serving.join(enc, "sk_id_curr", "left").join(rest, "sk_id_curr", "left")
+    feats = serving.drop("target").join(enc, "sk_id_curr", "left").join(rest, "sk_id_curr", "left")
     scored = T.score_trees(feats, m["model"])
     a, b, _ = m["platt"]
     cal = scored.withColumn("p_cal", S.platt_col("p", a, b)).withColumn("score", S.pdo_score_col(F.col("p_cal")))
     level = F.when(F.col("p_cal") < 0.10, "Low").when(F.col("p_cal") < 0.25, "Medium").otherwise("High")
-    out = cal.select("sk_id_curr", F.col("p").alias("p_raw"), "p_cal", "score", level.alias("risk_level"))
+    names = F.array(*[F.lit(f) for f in m["model"].features])
+    code = F.struct("rank", F.element_at(names, F.col("feature") + 1).alias("feature"), "shap", "direction")
+    codes = _reason_codes(feats, m["model"], 5).groupBy("sk_id_curr").agg(F.sort_array(F.collect_list(code)).alias("reason_codes"))
+    out = cal.join(codes, "sk_id_curr", "left").select("sk_id_curr", F.col("p").alias("p_raw"), "p_cal", "score", level.alias("risk_level"), "reason_codes")
     return prediction_rows(out, feats, "credit_score", "credit_model", m["model"])
 
 

@@ -15,7 +15,7 @@ from thinfile.operators import sampling as SM
 from thinfile.operators import validation as V
 from thinfile.operators import woe as W
 from thinfile.plans import behaviour as B
-from thinfile.session import job_output_dir, materialised, table_path, write_table
+from thinfile.session import job_output_dir, materialised, once_per_input, table_path, write_table
 from thinfile.sources import bank_payload as BP
 from thinfile.sources.tables import Tables
 
@@ -23,7 +23,6 @@ FEATURES = list(L.FEATURES)
 ISO_FOLDS = 3
 ISO_SEED = "isotonic-v1"
 COMPLETE_HIGH, COMPLETE_MEDIUM = 0.8, 0.5
-_FITS: dict[tuple, dict] = {}
 
 
 def grouped(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,9 +75,11 @@ def _raw_scores(df: DataFrame, sc: W.Scorecard, keep=("loan_id", "label", "split
 
 
 def fitted_scorecard(spark: SparkSession, folder: str) -> dict:
-    key = (id(spark), folder)
-    if key in _FITS:
-        return _FITS[key]
+    """The scorecard with its bins, raw scores and calibration, fitted once while the tables stay as they are."""
+    return once_per_input(spark, ("scorecard", folder), lambda: _fit_scorecard(spark, folder))
+
+
+def _fit_scorecard(spark: SparkSession, folder: str) -> dict:
     g = grouped(spark, folder)
     train = g.where(F.col("split") == "train")
     sc = _fit(train, FEATURES)
@@ -91,9 +92,7 @@ def fitted_scorecard(spark: SparkSession, folder: str) -> dict:
     cal_test = CAL.isotonic_cv_predict(tr, te, "_fold", "p", "label", ISO_FOLDS)
     knots_df = CAL.knot_map(cal_test, "p", "calibrated")
     sc.knots = CAL.collect_knots(knots_df)
-    out = {"grouped": g, "scorecard": sc, "bins": bins, "raw": raw, "knots": knots_df}
-    _FITS[key] = out
-    return out
+    return {"grouped": g, "scorecard": sc, "bins": bins, "raw": raw, "knots": knots_df}
 
 
 def fit_scorecard(spark: SparkSession, folder: str) -> DataFrame:

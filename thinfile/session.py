@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -65,11 +66,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the session's checkpoint folder; only when none is configured
-    (local runs and tests) take a fresh private one."""
+    """Use the session's checkpoint folder. Without one, a local session gets
+    a fresh private folder; a cluster's executors would not see that, so
+    there the missing setting is an error."""
     try:
         return checkpoint_dir(spark)
     except RuntimeError:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="thinfile-ckpt-"))
         return spark.sparkContext.getCheckpointDir()
 
@@ -104,15 +108,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-_MATERIALISED: dict[tuple, DataFrame] = {}
+_MATERIALISED: dict[tuple, tuple] = {}
 
 
-def materialised(spark: SparkSession, key: tuple, build) -> DataFrame:
-    """Build a DataFrame once per session and key, checkpointed to the
-    session's checkpoint folder. Later jobs read the stored rows instead of
-    re-planning (and recomputing) the whole lineage."""
+def inputs_version(spark: SparkSession, folder: str | tuple[str, ...]) -> tuple:
+    """Path, size and writing time of every file below a data folder or of
+    the given files. It changes when any of them is written anew."""
+    from thinfile.sources.tables import data_paths
+
+    paths = [p for f in ([folder] if isinstance(folder, str) else folder) for p in data_paths(f)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return tuple(sorted(map(tuple, files.select("path", "length", "modificationTime").collect())))
+
+
+def once_per_input(spark: SparkSession, key: tuple, build):
+    """What ``build`` returns, kept for the session as long as the files of
+    the data folder ``key[1]`` stay as they are."""
     k = (spark.sparkContext.applicationId, *key)
-    if k not in _MATERIALISED:
-        ensure_checkpoint_dir(spark)
-        _MATERIALISED[k] = build().checkpoint(eager=True)
-    return _MATERIALISED[k]
+    version = inputs_version(spark, key[1])
+    if k not in _MATERIALISED or _MATERIALISED[k][0] != version:
+        _MATERIALISED[k] = (version, build())
+    return _MATERIALISED[k][1]
+
+
+def materialised(spark: SparkSession, key: tuple, build) -> DataFrame:
+    """A DataFrame checkpointed once per key and state of its input files, so
+    later jobs read the stored rows instead of recomputing the lineage."""
+    ensure_checkpoint_dir(spark)
+    return once_per_input(spark, key, lambda: build().checkpoint(eager=True))

@@ -21,6 +21,8 @@ TABLES = (
     "kyc_attempts",
     "loan_requests",
     "pay_events",
+    "application_documents",
+    "bureau_registry",
 )
 
 
@@ -41,6 +43,14 @@ def table_location(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def data_paths(folder: str) -> list[str]:
+    """Where the files of a folder, or of a view on one, lie."""
+    if folder not in _VIEWS:
+        return [folder]
+    base, over = _VIEWS[folder]
+    return [*data_paths(base), *over.values()]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(folder, name))
 

@@ -16,12 +16,14 @@ import os
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.operators import consent as C
 from thinfile.operators import fraud as FR
 from thinfile.operators import identity as ID
+from thinfile.operators import requests as RQ
 from thinfile.session import job_output_dir, table_path
 from thinfile.sources.tables import read_table, table_location
 
@@ -63,11 +65,12 @@ def _batch_writer(path: str):
 
 
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not os.path.exists(path.replace("file:", "")) and "://" not in path:
-        return spark.createDataFrame([], schema)
+    """All batches written so far; an empty table only where none was."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -127,6 +130,8 @@ def stream_device_alerts(spark: SparkSession, folder: str, out_dir: str | None =
         df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
         view = device_alert_view(spark, updates)
         seen = _read_batches(spark, alerts_path, "identity_hash string, alert_at timestamp, batch int")
+        # a replayed batch writes its own alerts again
+        seen = seen.where(F.col("batch") != batch_id)
         new = view.where("alert").join(seen.select("identity_hash"), "identity_hash", "left_anti")
         new.select("identity_hash", "alert_at").withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{alerts_path}/batch={batch_id}"
@@ -177,7 +182,8 @@ def stream_transaction_flags(spark: SparkSession, folder: str, out_dir: str | No
     """Payment-window flags over the payment stream. Events behind the
     6-hour watermark may be dropped; repeated event ids count once. Each
     micro-batch lands in a staging table; days whose window (plus the
-    watermark delay) has closed are flagged once into the flags table."""
+    watermark delay) has closed are flagged once into the flags table. Days
+    still open are flagged anew whenever the result is read."""
     d = job_output_dir(spark, "stream_transaction_flags", out_dir)
     ev = _stream(spark, folder, "pay_events")
     deduped = ev.withWatermark("ts", WATERMARK).dropDuplicatesWithinWatermark(["event_id"])
@@ -187,25 +193,26 @@ def stream_transaction_flags(spark: SparkSession, folder: str, out_dir: str | No
 
     def sink(df: DataFrame, batch_id: int):
         df.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
-        _flush_closed_days(spark, staging, flags_path, schema, batch_id, final=False)
+        _flush_closed_days(spark, staging, flags_path, schema, batch_id)
 
     _run(deduped.writeStream.outputMode("append").foreachBatch(sink), table_path(d, "checkpoint"))
-    _flush_closed_days(spark, staging, flags_path, schema, 10**9, final=True)
-    return spark.read.parquet(flags_path).drop("batch")
+    flags = FR.window_flags_from(_read_batches(spark, staging, schema).dropDuplicates(["event_id"]))
+    closed = _read_batches(spark, flags_path, flags.schema).select(*flags.columns)
+    return closed.unionByName(flags.join(closed.select("borrower_id", "day"), ["borrower_id", "day"], "left_anti"))
 
 
-def _flush_closed_days(spark, staging, flags_path, schema, batch_id, final: bool):
+def _flush_closed_days(spark, staging, flags_path, schema, batch_id):
     rows = _read_batches(spark, staging, schema).dropDuplicates(["event_id"])
     flags = FR.window_flags_from(rows)
-    if not final:
-        hi = rows.agg(F.max("ts").alias("m")).first()["m"]
-        if hi is None:
-            return
-        cutoff = F.lit(hi).cast("timestamp") - F.expr(f"INTERVAL {WATERMARK}")
-        flags = flags.where(F.date_add(F.col("day"), 1).cast("timestamp") <= cutoff)
-    done = _read_batches(spark, flags_path, "borrower_id string, day date")
+    hi = rows.agg(F.max("ts").alias("m")).first()["m"]
+    if hi is None:
+        return
+    cutoff = F.lit(hi).cast("timestamp") - F.expr(f"INTERVAL {WATERMARK}")
+    flags = flags.where(F.date_add(F.col("day"), 1).cast("timestamp") <= cutoff)
+    # a replayed batch flags its own days again
+    done = _read_batches(spark, flags_path, "borrower_id string, day date, batch int").where(F.col("batch") != batch_id)
     new = flags.join(done.select("borrower_id", "day"), ["borrower_id", "day"], "left_anti")
-    new.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{flags_path}/batch={batch_id}")
+    new.write.mode("overwrite").parquet(f"{flags_path}/batch={batch_id}")
 
 
 # ---------------------------------------------------------------- throttle
@@ -270,10 +277,10 @@ def stream_scores(spark: SparkSession, folder: str, out_dir: str | None = None)
         view = _staged_folder(spark, folder, staged, d, batch_id)
         scored = PF.score_portfolio(spark, view, out_dir=table_path(d, f"run={batch_id}"))
         scored.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        subs = staged.where(F.col("kind") == "submit").select("write_id", "borrower_id")
-        seen = _read_batches(spark, log_path, "write_id long")
-        new = subs.join(seen, "write_id", "left_anti").join(scored.where("valid").select("borrower_id"), "borrower_id", "left_semi")
-        new.select("write_id", "borrower_id", F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        subs = RQ.validate_requests(staged).where("valid").select("write_id", "borrower_id")
+        seen = _read_batches(spark, log_path, "write_id long, batch int").where(F.col("batch") != batch_id)
+        new = subs.join(seen, "write_id", "left_anti")
+        new.select("write_id", "borrower_id", F.current_timestamp().alias("scored_at")).write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
 
     _run(ev.writeStream.foreachBatch(sink), table_path(d, "checkpoint"))
     stored = spark.read.parquet(store)
