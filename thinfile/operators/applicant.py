@@ -30,7 +30,7 @@ INCOME_TYPE_SCORE = {
     "Unemployed": 0.1,
 }
 # The serving variant knows only these four income types.
-SERVING_INCOME_TYPES = ("Working", "Commercial associate", "State servant", "Pensioner")
+SERVING_INCOME_TYPES = ("State servant", "Pensioner", "Working", "Unemployed")
 
 ENQUIRIES = ("hour", "day", "week", "mon", "qrt", "year")
 DOCUMENT_FLAGS = tuple(f"flag_document_{i}" for i in range(2, 22))
@@ -88,7 +88,8 @@ def applicant_features(apps: DataFrame, mode: str = "training", cap: DataFrame |
 
     ``training`` rounds age, caps income at its 0.999 quantile and clips
     every ratio; ``serving`` is the lighter variant the scoring service
-    applies to one record at a time.
+    applies to one record at a time, which leaves the credit and goods
+    ratios as they are.
     """
     training = mode == "training"
     income = F.col("amt_income_total").cast("double")
@@ -116,10 +117,10 @@ def applicant_features(apps: DataFrame, mode: str = "training", cap: DataFrame |
         "savings_ratio",
         clip(F.lit(1.0) - ratio(F.coalesce(F.col("amt_annuity"), F.lit(0.0)), income, 0.5), 0.0, 1.0),
     )
-    d = d.withColumn("credit_income_ratio", clip(ratio("amt_credit", income, 0.0), 0.0, 50.0))
-    d = d.withColumn(
-        "goods_price_ratio", clip(ratio(F.coalesce(F.col("amt_goods_price"), F.lit(0.0)), F.col("amt_credit"), 1.0), 0.0, 2.0)
-    )
+    credit = ratio("amt_credit", income, 0.0)
+    goods = ratio(F.coalesce(F.col("amt_goods_price"), F.lit(0.0)), F.col("amt_credit"), 1.0)
+    d = d.withColumn("credit_income_ratio", clip(credit, 0.0, 50.0) if training else credit)
+    d = d.withColumn("goods_price_ratio", clip(goods, 0.0, 2.0) if training else goods)
     d = d.withColumn(
         "cash_flow_stability",
         clip(0.35 * F.col("income_stability") + 0.35 * F.col("savings_ratio") + 0.30 * (1 - F.col("spending_ratio")), 0.0, 1.0),
@@ -262,6 +263,18 @@ def target_encode_apply(apps: DataFrame, enc_map: DataFrame) -> DataFrame:
     return j.groupBy("sk_id_curr").agg(*[F.max(F.when(F.col("column_name") == c, F.col("enc"))).alias(f"{c}_te") for c in CATEGORIES])
 
 
+def target_encode_split(apps: DataFrame, split: str = "split", fold: str = "fold", m: float = SMOOTHING) -> DataFrame:
+    """Target encodings that learn from the labels of training rows alone.
+
+    Training rows take out-of-fold encodings, all others the frozen map of
+    the training rows. Returns ``sk_id_curr``, split, fold and encodings.
+    """
+    train = apps.where(F.col(split) == "train")
+    others = target_encode_apply(apps.where(F.col(split) != "train"), target_encoding_map(train, m))
+    encoded = target_encode_oof(train, fold, m).drop(fold).unionByName(others)
+    return apps.select("sk_id_curr", split, fold).join(encoded, "sk_id_curr", "left")
+
+
 def assemble_features(
     apps: DataFrame,
     bureau: DataFrame | None = None,
@@ -270,10 +283,11 @@ def assemble_features(
     encodings: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join the feature blocks: 31 columns, or 47 with both child
-    sources. An absent source adds no columns."""
+    sources. An absent source adds no columns; what else ``encodings``
+    carries, such as the split, stays."""
     feats = applicant_features(apps)
     if encodings is not None:
-        feats = feats.join(encodings.drop("fold"), "sk_id_curr", "left")
+        feats = feats.join(encodings, "sk_id_curr", "left")
     if bureau is not None:
         b = bureau_features(bureau).select(
             "sk_id_curr",
@@ -328,71 +342,126 @@ def validate_applicants(apps: DataFrame) -> DataFrame:
     )
 
 
-# Default behaviour-feature profile that signal ratings override.
-DEFAULT_PROFILE = {
-    "income_stability": 0.5,
-    "salary_consistency": 0.6,
-    "cash_flow_stability": 0.5,
-    "monthly_income": 50000.0,
-    "days_last_phone_change": 365.0,
-    "spending_ratio": 0.2,
-    "bill_payment_consistency": 0.5,
+# Features of an average borrower, which signal ratings override. The share
+# of defaults stands in for every category encoding.
+AVERAGE_PROFILE = {
+    "age_years": 40.0,
+    "monthly_income": 157500.0,
+    "income_stability": 0.15,
+    "salary_consistency": 0.45,
+    "spending_ratio": 0.08,
+    "savings_ratio": 0.92,
+    "credit_income_ratio": 2.5,
+    "goods_price_ratio": 0.85,
+    "cash_flow_stability": 0.55,
+    "ext_source_1": 0.5,
+    "ext_source_2": 0.56,
+    "ext_source_3": 0.51,
+    "family_size": 2.0,
+    "has_children": 0.0,
+    "documents_provided": 1.0,
+    "region_population_relative": 0.02,
+    "region_rating": 2.0,
+    "days_last_phone_change": 700.0,
+    "bureau_loan_count": 4.0,
+    "bureau_active_count": 1.0,
+    "bureau_avg_days_credit": -800.0,
+    "bureau_credit_sum": 500000.0,
+    "bureau_debt_sum": 50000.0,
+    "bureau_overdue_sum": 0.0,
+    "bureau_max_overdue": 0.0,
+    "bureau_overdue_ratio": 0.0,
+    "bill_payment_consistency": 0.85,
+    "prev_app_count": 3.0,
+    "prev_refused": 0.0,
+    "prev_cancelled": 0.0,
+    "prev_approved": 2.0,
+    "prev_avg_annuity": 10000.0,
+    "merchant_diversity": 3.0,
     "failed_tx_ratio": 0.1,
-    "merchant_diversity": 1.0,
+    "enquiries_hour": 0.0,
+    "enquiries_day": 0.0,
+    "enquiries_week": 0.0,
+    "enquiries_mon": 0.0,
+    "enquiries_qrt": 1.0,
+    "enquiries_year": 2.0,
+    **dict.fromkeys(TE_FEATURES, 0.08),
 }
 
 
 def signals_to_features(apps: DataFrame, profile: dict | None = None) -> DataFrame:
-    """Override a default feature profile from signal ratings ``r`` (used
-    only when ``r > 0`` for the first four sources, when present for the
-    last three)."""
-    prof = {**DEFAULT_PROFILE, **(profile or {})}
+    """All model features of an application: an average borrower's, save
+    where a signal rating says more.
+
+    A rating of 0 means "not shared" for mobile, upi, geo and ecommerce; the
+    other three count whenever they are present. ``profile`` replaces single
+    values of the average.
+    """
+    known = {**AVERAGE_PROFILE, **(profile or {})}
 
     def r(s):
         return F.col("signals").getField(s).getField("rating")
 
-    def over(cond, val, key):
-        return F.when(F.coalesce(cond, F.lit(False)), val).otherwise(F.lit(prof[key]))
+    def shared(s, value):
+        return F.when(r(s) > 0, value)
 
-    mob, upi, geo, shop = r("mobile"), r("upi"), r("geo"), r("ecommerce")
-    bills, fail, div = r("salary_consistency"), r("failed_tx"), r("merchant_diversity")
-    return apps.select(
-        "borrower_id",
-        over(mob > 0, mob / 100, "income_stability").alias("income_stability"),
-        over(mob > 0, 0.3 + 0.006 * mob, "salary_consistency").alias("salary_consistency"),
-        over(upi > 0, upi / 100, "cash_flow_stability").alias("cash_flow_stability"),
-        over(upi > 0, 50000 + 2000 * upi, "monthly_income").alias("monthly_income"),
-        over(geo > 0, 365 + 10 * geo, "days_last_phone_change").alias("days_last_phone_change"),
-        over(shop > 0, 0.05 + 0.0015 * (100 - shop), "spending_ratio").alias("spending_ratio"),
-        over(bills.isNotNull(), bills / 100, "bill_payment_consistency").alias("bill_payment_consistency"),
-        over(fail.isNotNull(), 1 - fail / 100, "failed_tx_ratio").alias("failed_tx_ratio"),
-        over(div.isNotNull(), 1 + 0.09 * div, "merchant_diversity").alias("merchant_diversity"),
-    )
+    told = {
+        "income_stability": shared("mobile", r("mobile") / 100),
+        "salary_consistency": shared("mobile", 0.3 + 0.006 * r("mobile")),
+        "cash_flow_stability": shared("upi", r("upi") / 100),
+        "monthly_income": shared("upi", 50000 + 2000 * r("upi")),
+        "days_last_phone_change": shared("geo", 365 + 10 * r("geo")),
+        "spending_ratio": shared("ecommerce", 0.05 + 0.0015 * (100 - r("ecommerce"))),
+        "bill_payment_consistency": r("salary_consistency") / 100,
+        "failed_tx_ratio": 1 - r("failed_tx") / 100,
+        "merchant_diversity": 1 + 0.09 * r("merchant_diversity"),
+    }
+    return apps.select("borrower_id", *[F.coalesce(told.get(f, F.lit(None)), F.lit(known[f])).cast("double").alias(f) for f in ALL_FEATURES])
 
 
 def signals_to_applicant(apps: DataFrame) -> DataFrame:
-    """Proxy applicant record for the credit model from an application's
-    final score, suggested rate, loan amount and ratings (missing or 0
-    ratings count as 50)."""
+    """Stand-in applicant record for the credit model.
+
+    Reads ``final_score``, ``apr`` (percent a year), ``loan_amount`` and the
+    signal ratings, of which missing or 0 ones count as 50. What the signals
+    say nothing about takes the same typical value for everyone.
+    """
 
     def r(s):
         v = F.col("signals").getField(s).getField("rating")
         return F.when(v.isNull() | (v == 0), F.lit(50.0)).otherwise(v)
 
-    loan = F.col("loan_amount")
+    loan = F.col("loan_amount").cast("double")
     ext = (F.col("final_score") - 300) / 600.0
-    psych = r("psychometric")
-    return apps.select(
-        "borrower_id",
-        (-(30 + 0.2 * psych) * DAYS_PER_YEAR).alias("days_birth"),
-        (2.5 * loan).alias("amt_income_total"),
-        loan.alias("amt_credit"),
-        (loan * F.col("apr") / 1200.0).alias("amt_annuity"),
-        (0.95 * loan).alias("amt_goods_price"),
-        clip(ext, 0.0, 1.0).alias("ext_source_2"),
-        clip(ext + 0.05, 0.0, 1.0).alias("ext_source_1"),
-        clip(ext - 0.05, 0.0, 1.0).alias("ext_source_3"),
-        F.when(r("mobile") >= 60, "Working").otherwise("Commercial associate").alias("name_income_type"),
-        F.when(r("geo") >= 60, "House / apartment").otherwise("Rented apartment").alias("name_housing_type"),
-        round_half_up(-(365 + 10 * r("geo")), 0).alias("days_last_phone_change"),
-    )
+    employed, bounces = r("salary_consistency") >= 67, r("failed_tx") < 50
+    values = {
+        "days_birth": -365 * (30 + r("psychometric") / 5),
+        "days_employed": F.when(employed, -1825.0).otherwise(SENTINEL_DAYS),
+        "amt_income_total": 2.5 * loan,
+        "amt_annuity": loan * F.col("apr") / 1200.0,
+        "amt_credit": loan,
+        "amt_goods_price": 0.95 * loan,
+        "ext_source_1": ext,
+        "ext_source_2": F.least(F.lit(1.0), ext + 0.05),
+        "ext_source_3": F.greatest(F.lit(0.0), ext - 0.05),
+        "cnt_fam_members": F.lit(3.0),
+        "cnt_children": F.lit(1),
+        "flag_document_sum": round_half_up(r("mobile") / 25, 0).cast("int"),
+        "region_population_relative": F.lit(0.035),
+        "region_rating_client": F.when(r("geo") > 70, 1).when(r("geo") > 40, 2).otherwise(3),
+        "days_last_phone_change": F.lit(-180.0),
+        "amt_req_credit_bureau_hour": F.lit(0.0),
+        "amt_req_credit_bureau_day": F.lit(0.0),
+        "amt_req_credit_bureau_week": F.when(bounces, 3.0).otherwise(0.0),
+        "amt_req_credit_bureau_mon": F.when(bounces, 5.0).otherwise(1.0),
+        "amt_req_credit_bureau_qrt": F.lit(2.0),
+        "amt_req_credit_bureau_year": F.lit(4.0),
+        "occupation_type": F.lit("Unknown"),
+        "name_income_type": F.when(employed, "Working").otherwise("Unemployed"),
+        "organization_type": F.lit("Business Entity Type 1"),
+        "name_education_type": F.when(r("psychometric") > 70, "Higher education").otherwise("Secondary / secondary special"),
+        "name_family_status": F.lit("Married"),
+        "name_housing_type": F.when(r("geo") > 60, "House / apartment").otherwise("Rented apartment"),
+        "name_contract_type": F.lit("Cash loans"),
+    }
+    return apps.select("borrower_id", *[value.alias(name) for name, value in values.items()])

@@ -145,7 +145,8 @@ def composite_score(core: DataFrame, subs: dict[str, DataFrame]) -> DataFrame:
     """Blend ``core`` (borrower_id, core) with the contributing sub-scores.
 
     ``subs`` maps each of shop, merchant, behaviour to a frame with
-    ``borrower_id, sub_score, contributing``.
+    ``borrower_id, sub_score, contributing``. The contributing sub-scores
+    are returned beside their weights.
     """
     j = core
     for name in EXTRA_SOURCES:
@@ -190,12 +191,33 @@ def composite_score(core: DataFrame, subs: dict[str, DataFrame]) -> DataFrame:
         sources.cast("int").alias("sources"),
         conf.cast("int").alias("confidence"),
         label.cast("string").alias("confidence_label"),
-        "shop_weight",
-        "merchant_weight",
-        "behaviour_weight",
+        *[f"{name}_weight" for name in EXTRA_SOURCES],
+        *[F.col(f"_{name}").cast("int").alias(f"{name}_score") for name in EXTRA_SOURCES],
     )
 
 
+# Names under which the score's breakdown lists the extra sources.
+SOURCE_NAMES = {"shop": "ecommerce", "merchant": "merchant", "behaviour": "behaviour"}
+
+
+def score_breakdown(blend: DataFrame) -> DataFrame:
+    """What each source adds to the blended score: one row per application
+    of ``blend`` (rows of :func:`composite_score`) and contributing source."""
+    core_weight = F.lit(None).cast("double")
+    for count, weights in BLEND_WEIGHTS.items():
+        core_weight = F.when(F.col("sources") == count + 1, F.lit(float(weights[0]))).otherwise(core_weight)
+
+    def part(source, sub_score, score, weight):
+        return F.struct(F.lit(source).alias("source"), sub_score.alias("sub_score"), score.cast("double").alias("score"), weight.alias("weight"))
+
+    parts = [part("core", F.lit(None).cast("int"), F.col("core"), core_weight)]
+    for name, source in SOURCE_NAMES.items():
+        own = F.col(f"{name}_score")
+        parts.append(F.when(own.isNotNull(), part(source, own, sub_to_scale(own), F.col(f"{name}_weight"))))
+    rows = blend.select("borrower_id", F.explode(F.array_compact(F.array(*parts))).alias("s")).select("borrower_id", "s.*")
+    return rows.withColumn("points", F.col("weight") * F.col("score"))
+
+
 # Points-to-double-odds scaling: 600 at 3:1 good:bad odds, 50 points per
 # doubling.
 PDO_ANCHOR = 600.0

@@ -38,8 +38,13 @@ def income_cap_approx(spark: SparkSession, folder: str) -> DataFrame:
     return income_cap(spark, folder, approx=True)
 
 
+def _labelled_categories(apps: DataFrame) -> DataFrame:
+    """What target encoding reads, so that splits do not move whole applicant rows."""
+    return apps.select("sk_id_curr", "target", *A.CATEGORIES)
+
+
 def _with_folds(apps: DataFrame) -> DataFrame:
-    return SM.stratified_split(apps, "sk_id_curr", "target", seed=FOLD_SEED).drop("split")
+    return SM.stratified_split(_labelled_categories(apps), seed=FOLD_SEED).drop("split")
 
 
 def target_encode_oof(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +76,10 @@ def validate_applicants(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Features, label, split and fold of every applicant. The split comes
+    first, so no feature of a training row knows a held-out label."""
     t = Tables(spark, folder)
-    enc = A.target_encode_oof(_with_folds(t.applicants))
+    enc = A.target_encode_split(SM.stratified_split(_labelled_categories(t.applicants)))
     return A.assemble_features(t.applicants, t.bureau_loans, t.bureau_months, t.prior_apps, enc)
 
 
@@ -97,9 +104,8 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 def _prepared(spark: SparkSession, folder: str) -> DataFrame:
     """Features with split, materialised once (checkpoint) so the fits do
     not recompute the feature joins."""
-    fm = feature_matrix(spark, folder).select("sk_id_curr", F.col("target").cast("int").alias("target"), *A.ALL_FEATURES)
-    sp = SM.stratified_split(fm.select("sk_id_curr", "target")).select("sk_id_curr", "split", "fold")
-    return fm.join(sp, "sk_id_curr").checkpoint(eager=True)
+    fm = feature_matrix(spark, folder)
+    return fm.select("sk_id_curr", F.col("target").cast("int").alias("target"), *A.ALL_FEATURES, "split", "fold").checkpoint(eager=True)
 
 
 def fitted_credit_model(spark: SparkSession, folder: str, mode: str = "final") -> dict:
@@ -270,7 +276,8 @@ def credit_service_scoring(spark: SparkSession, folder: str) -> DataFrame:
     m = fitted_credit_model(spark, folder)
     apps = t.applicants
     serving = A.applicant_features(apps, mode="serving")
-    enc = A.target_encode_apply(apps, A.target_encoding_map(apps))
+    train = apps.join(m["data"].where(F.col("split") == "train").select("sk_id_curr"), "sk_id_curr", "left_semi")
+    enc = A.target_encode_apply(apps, A.target_encoding_map(train))
     rest = m["data"].select("sk_id_curr", *A.BUREAU_FEATURES, *A.PRIOR_FEATURES)
     feats = serving.drop("target").join(enc, "sk_id_curr", "left").join(rest, "sk_id_curr", "left")
     scored = T.score_trees(feats, m["model"])

@@ -23,6 +23,7 @@ TABLES = (
     "pay_events",
     "application_documents",
     "bureau_registry",
+    "borrower_inputs",
 )
 
 
