@@ -102,6 +102,34 @@ def consented_borrowers(events: DataFrame, source: str, as_of=None) -> DataFrame
     return st.where((F.col("source_id") == source) & F.col("consented")).select("borrower_id", "granted_at")
 
 
+def revoked_consents(events: DataFrame, as_of=None) -> DataFrame:
+    """Borrowers and sources whose consent was given and withdrawn."""
+    st = consent_state(events, as_of)
+    return st.where(~F.col("consented") & F.col("revoked_at").isNotNull()).select("borrower_id", "source_id", "revoked_at")
+
+
+def without_revoked(data: DataFrame, revoked: DataFrame, source: str) -> DataFrame:
+    """``data`` without rows of borrowers who withdrew consent for ``source``."""
+    return data.join(revoked.where(F.col("source_id") == source).select("borrower_id"), "borrower_id", "left_anti").select(*data.columns)
+
+
+def clear_revoked(data: DataFrame, revoked: DataFrame, source: str, column: str) -> DataFrame:
+    """All of ``data``, with ``column`` null for borrowers who withdrew consent for ``source``."""
+    gone = revoked.where(F.col("source_id") == source).select("borrower_id", F.lit(True).alias("_gone"))
+    marked = data.join(gone, "borrower_id", "left")
+    return marked.withColumn(column, F.when(F.col("_gone").isNull(), F.col(column))).select(*data.columns)
+
+
+def erasure_receipts(revoked: DataFrame, held: dict[str, DataFrame]) -> DataFrame:
+    """``revoked`` with ``erased``, the rows that ``held`` has of the borrower under the source."""
+    counts = None
+    for source, rows in held.items():
+        own = rows.groupBy("borrower_id").agg(F.count("*").alias("erased")).withColumn("source_id", F.lit(source))
+        counts = own if counts is None else counts.unionByName(own)
+    joined = revoked.join(counts, ["borrower_id", "source_id"], "left")
+    return joined.select("borrower_id", "source_id", "revoked_at", F.coalesce("erased", F.lit(0)).alias("erased"))
+
+
 def fetch_events(gated: DataFrame, source: str, as_of=None) -> DataFrame:
     """One DATA_FETCHED audit event per released borrower, with the consent
     state it was released under."""

@@ -14,7 +14,6 @@ import sys
 
 import os
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,7 @@ from thinfile.operators import consent as C
 from thinfile.operators import fraud as FR
 from thinfile.operators import identity as ID
 from thinfile.operators import requests as RQ
+from thinfile.operators.throttle import throttle
 from thinfile.session import job_output_dir, table_path
 from thinfile.sources.tables import read_table, table_location
 
@@ -149,15 +149,19 @@ def _verified_expr() -> F.Column:
 def device_alert_view(spark: SparkSession, updates: str) -> DataFrame:
     rows = _read_batches(spark, updates, _DEVICE_STATE)
     latest = rows.groupBy("identity", "device").agg(F.min("first").alias("first"))
-    per_id = latest.groupBy("identity").agg(
-        F.count(F.lit(1)).alias("device_count"),
-        F.sort_array(F.collect_list("first")).alias("_firsts"),
-    )
-    return per_id.select(
-        F.sha2(F.col("identity"), 256).alias("identity_hash"),
+    return _second_devices(latest)
+
+
+def _second_devices(firsts: DataFrame) -> DataFrame:
+    """Devices and alert time of each identity, from the ``first`` registration of each of its devices."""
+    earliest = firsts.groupBy("identity").agg(F.count(F.lit(1)).alias("device_count"), F.min("first").alias("earliest"))
+    later = firsts.join(earliest, "identity").where(F.col("first") > F.col("earliest"))
+    second = later.groupBy("identity").agg(F.min("first").alias("second"))
+    return earliest.join(second, "identity", "left").select(
+        F.sha2("identity", 256).alias("identity_hash"),
         "device_count",
         (F.col("device_count") >= 2).alias("alert"),
-        F.when(F.col("device_count") >= 2, F.element_at("_firsts", 2).getField("ts")).alias("alert_at"),
+        F.col("second.ts").alias("alert_at"),
     )
 
 
@@ -165,13 +169,7 @@ def device_alerts_batch(attempts: DataFrame) -> DataFrame:
     """The same result computed over a whole table."""
     reg = ID.registrations(attempts)
     per_device = reg.groupBy("identity", "device").agg(F.min(F.struct("ts", "attempt_id")).alias("first"))
-    per_id = per_device.groupBy("identity").agg(F.count(F.lit(1)).alias("device_count"), F.sort_array(F.collect_list("first")).alias("_f"))
-    return per_id.select(
-        F.sha2(F.col("identity"), 256).alias("identity_hash"),
-        "device_count",
-        (F.col("device_count") >= 2).alias("alert"),
-        F.when(F.col("device_count") >= 2, F.element_at("_f", 2).getField("ts")).alias("alert_at"),
-    )
+    return _second_devices(per_device)
 
 
 # ---------------------------------------------------------------- payments
@@ -216,44 +214,21 @@ def _flush_closed_days(spark, staging, flags_path, schema, batch_id):
 
 
 # ---------------------------------------------------------------- throttle
-THROTTLE_SCHEMA = "attempt_id long, borrower_id string, ts timestamp, mode string, allowed boolean, retry_after long"
-
-
-def _throttle(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay both limiters over one borrower's attempts in (ts, id) order."""
-    import math
-
-    pdf = pdf.sort_values(["ts", "attempt_id"])
-    out = []
-    accepted: list[float] = []
-    start = None
-    count = 0
-    for aid, bid, ts in zip(pdf["attempt_id"], pdf["borrower_id"], pdf["ts"]):
-        t = pd.Timestamp(ts).timestamp()
-        recent = [a for a in accepted if t - 600 < a <= t]
-        if len(recent) < 3:
-            accepted.append(t)
-            out.append((aid, bid, ts, "sliding", True, None))
-        else:
-            out.append((aid, bid, ts, "sliding", False, int(math.ceil(min(recent) + 600 - t))))
-        if start is None or t - start >= 60:
-            start, count = t, 0
-        count += 1
-        if count <= 5:
-            out.append((aid, bid, ts, "anchored", True, None))
-        else:
-            out.append((aid, bid, ts, "anchored", False, int(math.ceil(start + 60 - t))))
-    res = pd.DataFrame(out, columns=["attempt_id", "borrower_id", "ts", "mode", "allowed", "retry_after"])
-    res["retry_after"] = res["retry_after"].astype("Int64")
-    return res
-
-
 def throttle_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which identity-check attempts a sliding (3 per 10 minutes, accepted
-    ones counted) and an anchored (5 per minute) limiter allow. The replay
-    is sequential per borrower, so it runs grouped in pandas."""
-    att = read_table(spark, folder, "kyc_attempts").select("attempt_id", "borrower_id", "ts")
-    return att.groupBy("borrower_id").applyInPandas(_throttle, THROTTLE_SCHEMA)
+    ones counted) and an anchored (5 per minute) limiter allow."""
+    return throttle(read_table(spark, folder, "kyc_attempts"))
+
+
+def stream_throttle(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The same limits over the stream of attempts. A late attempt can change
+    decisions on later ones, so attempts land in a table as they arrive and
+    the decisions are made on what has landed whenever the result is read."""
+    d = job_output_dir(spark, "stream_throttle", out_dir)
+    landed = table_path(d, "attempts")
+    ev = _stream(spark, folder, "kyc_attempts").select("attempt_id", "borrower_id", "ts")
+    _run(ev.writeStream.foreachBatch(_batch_writer(landed)), table_path(d, "checkpoint"))
+    return throttle(_read_batches(spark, landed, ev.schema))
 
 
 # ---------------------------------------------------------------- scores
