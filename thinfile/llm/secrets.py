@@ -83,8 +83,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``secrets``: spans of start, kind (place in ``KINDS``) and end in
     code points, ordered by start and kind.
 
-    Null and empty texts have none. An entropy span is added only where no
-    known form was found. Input columns of the same name are replaced.
+    Null and empty texts have none. An entropy span is left out only where
+    known forms cover all of it, so spans can overlap. Input columns of the
+    same name are replaced.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     patterns = {"__assign": ASSIGN, "__access": ACCESS, "__hex": HEX, "__entropy": CANDIDATE}
@@ -95,9 +96,11 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         "__known": F.concat(occurrences(body, ASSIGN, F.col("__assign"), 0, long_value), occurrences(body, ACCESS, F.col("__access"), 1, always), occurrences(body, HEX, F.col("__hex"), 2, always)),
         "__random": occurrences(body, CANDIDATE, F.col("__entropy"), 3, is_random),
     })
-    known = F.col("__known")
-    new = F.filter("__random", lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return spans.withColumn("secrets", F.array_sort(F.concat(known, new))).drop(*patterns, "__known", "__random")
+    known = F.array_sort("__known")
+    # how far known spans reach without a gap from the start of a random one
+    reach = lambda s: F.aggregate(known, s["start"], lambda at, k: F.when(k["start"] <= at, F.greatest(at, k["end"])).otherwise(at))
+    new = F.filter("__random", lambda s: reach(s) < s["end"])
+    return spans.withColumn("secrets", F.array_sort(F.concat("__known", new))).drop(*patterns, "__known", "__random")
 
 
 def describe(spans: Column) -> Column:
@@ -107,14 +110,16 @@ def describe(spans: Column) -> Column:
 
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in the text replaced by ``mark``; other texts are unchanged."""
+    """``docs`` with every secret in the text replaced by ``mark``, overlapping ones by a single mark; other texts are unchanged."""
     found = find_secrets(docs, text)
+    body = F.col(f"`{text}`")
 
     def step(done, span):
-        end = F.least(span["end"], done["bound"])
-        cut = F.concat(F.substr(done["text"], F.lit(1), span["start"]), F.lit(mark), F.substr(done["text"], end + 1, F.length(done["text"])))
-        return F.struct(cut.alias("text"), span["start"].alias("bound"))
+        kept = F.concat(F.substr(body, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
+        more = F.when(span["start"] >= done["at"], kept).otherwise("")
+        return F.struct(F.concat(done["text"], more).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    start = F.struct(F.col(f"`{text}`").alias("text"), F.length(f"`{text}`").alias("bound"))
-    clean = F.when(F.size("secrets") > 0, F.aggregate(F.reverse("secrets"), start, step, lambda done: done["text"])).otherwise(F.col(f"`{text}`"))
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    cut = F.aggregate("secrets", start, step, lambda done: F.concat(done["text"], F.substr(body, done["at"] + 1, F.length(body))))
+    clean = F.when(F.size("secrets") > 0, cut).otherwise(body)
     return found.withColumn(text, clean).select(*[F.col(f"`{c}`") for c in docs.columns if c != "secrets"])
