@@ -31,7 +31,7 @@ GIVEN = {
     ("m", "cyrillic"): ("Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Иван", "Кирилл", "Лев", "Максим", "Никита", "Олег", "Павел", "Роман", "Степан", "Юрий"),
     ("f", "cyrillic"): ("Алла", "Белла", "Вера", "Галина", "Дарья", "Елена", "Жанна", "Зоя", "Ирина", "Кира", "Лидия", "Мария", "Нина", "Ольга", "Полина", "Юлия"),
 }
-#: Family names are built from four of these syllables.
+#: Family names are built from four of these syllables, and one more at each later draw.
 SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "hal", "ke", "lin", "mor", "na", "per", "ri", "sol", "ta", "ven", "wil", "zu"),
     "cyrillic": ("ба", "ве", "го", "да", "зи", "ка", "ле", "ми", "но", "па", "ро", "са", "ту", "фе", "хо", "ша"),
@@ -83,7 +83,7 @@ def surrogate(kind: Column, entity: Column, draw: Column, key: str) -> Column:
     name = F.lit(None).cast("string")
     for (gender, script), titles in TITLES.items():
         pick = lambda values, at, size=2: F.element_at(F.array(*map(F.lit, values)), (number(at, size) % len(values) + 1).cast("int"))
-        family = F.initcap(F.concat(*[pick(SYLLABLES[script], at) for at in (5, 7, 9, 11)]))
+        family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), draw + 3), lambda i: pick(SYLLABLES[script], i % 29 * 2 + 5)), ""))
         full = F.concat_ws(" ", title, F.when(F.size(F.split(entity, " ")) > 2, pick(GIVEN[gender, script], 1)), family)
         name = F.when(F.regexp_replace(title, r"\.$", "").isin(*titles), full).otherwise(name)
     return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", name).otherwise(numbers)
