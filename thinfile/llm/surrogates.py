@@ -3,7 +3,9 @@
 Every detected entity gets a replacement of its own type and format, drawn
 from a keyed hash of its normal form: the same person, address or number
 always becomes the same surrogate, in every document and spelling, and
-without the key nobody can repeat the draw. A check over all entities makes
+without the key nobody can repeat the draw. People are found by a form of
+address; their names are then replaced wherever else the text has them, and a
+surname has one surrogate whatever stands before it. A check over all entities makes
 those draw again whose surrogate another entity has or is. All of it is
 built-in SQL functions; texts are not shuffled unless very many entities had
 to draw again.
@@ -18,13 +20,8 @@ from thinfile.session import ensure_checkpoint_dir
 
 #: Texts with a later draw up to which those draws are sent to every task.
 SENT_TEXTS = 50_000
-#: Forms of address with the gender and script of the names after them.
-TITLES = {
-    ("m", "latin"): ("Mr", "Herr", "Señor", "Monsieur"),
-    ("f", "latin"): ("Mrs", "Ms", "Frau", "Señora", "Madame"),
-    ("m", "cyrillic"): ("Господин",),
-    ("f", "cyrillic"): ("Госпожа",),
-}
+#: Forms of address by the gender of the names after them.
+TITLES = {"m": ("Mr", "Herr", "Señor", "Monsieur", "Господин"), "f": ("Mrs", "Ms", "Frau", "Señora", "Madame", "Госпожа")}
 GIVEN = {
     ("m", "latin"): ("Adam", "Boris", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Jonas", "Leo", "Martin", "Oscar", "Paul", "Simon", "Tomas", "Victor"),
     ("f", "latin"): ("Alice", "Bella", "Clara", "Diana", "Elena", "Flora", "Hanna", "Irene", "Julia", "Laura", "Maria", "Nina", "Olivia", "Paula", "Sofia", "Vera"),
@@ -36,7 +33,9 @@ SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "hal", "ke", "lin", "mor", "na", "per", "ri", "sol", "ta", "ven", "wil", "zu"),
     "cyrillic": ("ба", "ве", "го", "да", "зи", "ка", "ле", "ми", "но", "па", "ро", "са", "ту", "фе", "хо", "ша"),
 }
-NAME = r"\x20\p{Lu}[\p{L}'-]+(?:\x20\p{Lu}[\p{L}'-]+)?"
+#: A capitalised word without a genitive ending or a closing quote.
+WORD = r"\p{Lu}(?:\p{L}|['-](?!s(?!\p{L}))\p{L})+"
+NAME = rf"\x20{WORD}(?:\x20{WORD})?"
 TITLE = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\b\.?"
 #: Patterns of each kind, tried in this order at each place.
 PATTERNS = {
@@ -56,14 +55,41 @@ def kind_of(entity: Column) -> Column:
     return kind
 
 
+def title_of(name: Column) -> Column:
+    """The form of address before a name, or an empty string."""
+    return F.regexp_extract(name, rf"^({TITLE})\x20", 1)
+
+
+def gender_of(name: Column) -> Column:
+    return F.when(F.regexp_replace(title_of(name), r"\.$", "").isin(*TITLES["f"]), "f").otherwise("m")
+
+
+def untitled(name: Column) -> Column:
+    return F.regexp_replace(name, rf"^{TITLE}\x20", "")
+
+
+def surname(name: Column) -> Column:
+    return F.substring_index(name, " ", -1)
+
+
+def parts(entity: Column) -> Column:
+    """What surrogates are drawn for, as structs of ``kind`` and ``entity``: of a
+    titled name the surname (``family``) and, if there is one, the given name
+    (``given``, as the whole name); any other entity itself."""
+    kind = kind_of(entity)
+    part = lambda kind, entity: F.struct(kind.alias("kind"), entity.alias("entity"))
+    family, given = part(F.lit("family"), surname(entity)), part(F.lit("given"), entity)
+    return F.when(kind != "name", F.array(part(kind, entity))).when(untitled(entity).contains(" "), F.array(family, given)).otherwise(F.array(family))
+
+
 def normal_form(kind: Column, entity: Column) -> Column:
-    """What all spellings of an entity share."""
-    person = F.lower(F.regexp_replace(entity, rf"^{TITLE}\x20", ""))
-    return F.when(kind == "email", F.lower(entity)).when(kind == "ip", entity).when(kind == "name", person).otherwise(F.regexp_replace(entity, r"[^0-9]", ""))
+    """What all spellings of a part share."""
+    person = F.concat_ws(" ", gender_of(entity), F.lower(untitled(entity)))
+    return F.when(kind.isin("email", "family"), F.lower(entity)).when(kind == "ip", entity).when(kind == "given", person).otherwise(F.regexp_replace(entity, r"[^0-9]", ""))
 
 
 def surrogate(kind: Column, entity: Column, draw: Column, key: str) -> Column:
-    """The replacement of ``entity`` at its ``draw``-th attempt."""
+    """The replacement of a part at its ``draw``-th attempt; of a ``given`` part only the given name changes."""
     drawn = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, normal_form(kind, entity), draw.cast("string")), 256)
     number = lambda start, size: F.conv(F.substring(drawn, start, size), 16, 10).cast("long")
     digits = F.concat(*[F.lpad((number(start, 13) % 10**9).cast("string"), 9, "0") for start in (1, 14, 27)])
@@ -79,27 +105,28 @@ def surrogate(kind: Column, entity: Column, draw: Column, key: str) -> Column:
         return F.struct(F.concat(done["text"], F.when(free, F.substr(digits, done["next"], F.lit(1))).otherwise(char)).alias("text"), (done["next"] + free.cast("int")).alias("next"))
 
     numbers = F.aggregate(F.split(entity, ""), start, change, lambda done: done["text"])
-    title = F.regexp_extract(entity, rf"^{TITLE}", 0)
-    name = F.lit(None).cast("string")
-    for (gender, script), titles in TITLES.items():
-        pick = lambda values, at, size=2: F.element_at(F.array(*map(F.lit, values)), (number(at, size) % len(values) + 1).cast("int"))
-        family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), draw + 3), lambda i: pick(SYLLABLES[script], i % 29 * 2 + 5)), ""))
-        full = F.concat_ws(" ", title, F.when(F.size(F.split(entity, " ")) > 2, pick(GIVEN[gender, script], 1)), family)
-        name = F.when(F.regexp_replace(title, r"\.$", "").isin(*titles), full).otherwise(name)
-    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", name).otherwise(numbers)
+    pick = lambda values, i: F.get(F.array(*map(F.lit, values)), (F.conv(F.substr(drawn, i % 29 * 2 + 5, F.lit(2)), 16, 10).cast("long") % len(values)).cast("int"))
+    several = lambda values, last, between: F.array_join(F.transform(F.sequence(F.lit(0), last), lambda i: pick(values, i)), between)
+    cyrillic = surname(entity).rlike(r"^\p{IsCyrillic}")
+    family = F.initcap(F.when(cyrillic, several(SYLLABLES["cyrillic"], draw + 3, "")).otherwise(several(SYLLABLES["latin"], draw + 3, "")))
+    given = F.lit(None).cast("string")
+    for (gender, script), names in GIVEN.items():
+        given = F.when((gender_of(entity) == gender) & (cyrillic == (script == "cyrillic")), several(names, draw, "-")).otherwise(given)
+    given = F.concat_ws(" ", title_of(entity), given, surname(entity))
+    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "family", family).when(kind == "given", given).otherwise(numbers)
 
 
 def draws_again(entities: DataFrame, key: str) -> DataFrame:
-    """``kind``, ``form`` and ``draw`` of the entities that may not keep their first surrogate.
+    """``kind``, ``form`` and ``draw`` of the parts that may not keep their first surrogate.
 
-    ``entities`` has distinct ``entity`` strings. Spellings of one entity
-    count as one. Of entities that share a surrogate the first by normal form
-    keeps it; one whose surrogate is a real entity always draws again.
+    ``entities`` has distinct pairs of ``kind`` and ``entity``. Spellings of one
+    part count as one. Of parts that share a surrogate the first by normal form
+    keeps it; one whose surrogate is a real entity always draws again. Given
+    names only have to differ among people of one surname.
     """
-    kind = kind_of(F.col("entity"))
-    rows = entities.select("entity", kind.alias("kind")).withColumn("form", normal_form(F.col("kind"), F.col("entity")))
+    rows = entities.select("kind", "entity", normal_form(F.col("kind"), F.col("entity")).alias("form"))
     rows = rows.groupBy("kind", "form").agg(F.min("entity").alias("entity")).withColumn("draw", F.lit(0)).checkpoint()
-    real = rows.select("kind", F.col("form").alias("drawn"), F.lit(True).alias("real"))
+    real = rows.where("kind <> 'given'").select("kind", F.col("form").alias("drawn"), F.lit(True).alias("real"))
     while True:
         drawn = rows.withColumn("drawn", normal_form(F.col("kind"), surrogate(F.col("kind"), F.col("entity"), F.col("draw"), key)))
         same = Window.partitionBy("kind", "drawn").orderBy("draw", "form")
@@ -111,6 +138,16 @@ def draws_again(entities: DataFrame, key: str) -> DataFrame:
         rows = rows.drop("again")
 
 
+def with_repeated_names(titled: Column) -> Column:
+    """The pattern of all entities in a text that has these titled names: their
+    full names and surnames count without a title too, in any case but lower."""
+    people = F.transform(titled, lambda t: F.lower(untitled(t)))
+    # in falling order a name comes before its own beginnings
+    names = F.sort_array(F.array_distinct(F.concat(people, F.transform(people, surname))), asc=False)
+    again = F.concat(F.lit(rf"{ENTITY}|(?<!\p{{L}})(?=\p{{Lu}})(?iu:"), F.array_join(names, "|"), F.lit(r")(?!\p{L}|[A-Za-z0-9._%+-]*@)"))
+    return F.when(F.size(titled) > 0, again).otherwise(ENTITY)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in the text, and ``n_entities``, how many were replaced.
 
@@ -119,20 +156,36 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """
     ensure_checkpoint_dir(docs.sparkSession)
     body = F.col(f"`{text}`")
-    found = F.coalesce(F.regexp_extract_all(body, F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>"))
-    listed = docs.select(F.xxhash64(body).alias("text_hash"), found.alias("found")).where(F.size("found") > 0).select("text_hash", F.explode(F.array_distinct("found")).alias("entity")).distinct().checkpoint()
-    redrawn = draws_again(listed.select("entity").distinct(), key)
-    kind = kind_of(F.col("entity"))
-    spelled = listed.withColumn("kind", kind).withColumn("form", normal_form(F.col("kind"), F.col("entity")))
-    # texts that hold an entity with a later draw, and those draws
-    later = spelled.join(redrawn, ["kind", "form"]).groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("entity", "draw"))).alias("__draws")).checkpoint()
+    matches = lambda pattern: F.coalesce(F.regexp_extract_all(body, pattern, F.lit(0)), F.array().cast("array<string>"))
+    found = matches(F.lit(ENTITY))
+    listed = docs.select(F.xxhash64(body).alias("text_hash"), found.alias("found")).where(F.size("found") > 0)
+    listed = listed.select("text_hash", F.explode(F.flatten(F.transform(F.array_distinct("found"), parts))).alias("part")).select("text_hash", "part.*").distinct().checkpoint()
+    redrawn = draws_again(listed.select("kind", "entity").distinct(), key)
+    spelled = listed.withColumn("form", normal_form(F.col("kind"), F.col("entity")))
+    label = lambda kind, form: F.concat_ws(":", kind, form)
+    # texts that hold a part with a later draw, and those draws
+    later = spelled.join(redrawn, ["kind", "form"]).groupBy("text_hash").agg(F.map_from_entries(F.collect_set(F.struct(label("kind", "form").alias("part"), "draw"))).alias("__draws")).checkpoint()
     later = F.broadcast(later) if later.count() <= SENT_TEXTS else later
     kept = [c for c in docs.columns if c != "n_entities"]
-    rows = docs.select(*[F.col(f"`{c}`") for c in kept], found.alias("__found"), F.xxhash64(body).alias("__hash"))
+    own = [F.col(f"`{c}`") for c in kept]
+    rows = docs.select(*own, F.filter(found, lambda e: title_of(e) != "").alias("__titled"), F.xxhash64(body).alias("__hash"))
+    rows = rows.select(*own, "__titled", "__hash", with_repeated_names(F.col("__titled")).alias("__pattern"))
+    rows = rows.select(*own, "__titled", "__hash", "__pattern", matches(F.col("__pattern")).alias("__found"))
     rows = rows.join(later, F.col("__hash") == F.col("text_hash"), "left")
-    draw = lambda entity: F.coalesce(F.try_element_at("__draws", entity), F.lit(0))
-    replaced = F.transform("__found", lambda e: surrogate(kind_of(e), e, draw(e), key))
-    gaps = F.split(body, ENTITY, -1)
+
+    def new(kind: Column, entity: Column) -> Column:
+        draw = F.coalesce(F.try_element_at("__draws", label(kind, normal_form(kind, entity))), F.lit(0))
+        return surrogate(kind, entity, draw, key)
+
+    def new_name(name: Column) -> Column:
+        # a full name without a title belongs to the first titled one that it ends
+        person = F.when(title_of(name) != "", name).otherwise(F.get(F.filter("__titled", lambda t: F.endswith(F.lower(t), F.concat(F.lit(" "), F.lower(name)))), F.lit(0)))
+        given = F.when(untitled(name).contains(" "), F.get(F.split(new(F.lit("given"), person), " "), F.lit(1)))
+        return F.concat_ws(" ", F.nullif(title_of(name), F.lit("")), given, new(F.lit("family"), surname(name)))
+
+    kinds = F.transform("__found", lambda e: F.struct(kind_of(e).alias("kind"), e.alias("entity")))
+    replaced = F.transform(kinds, lambda e: F.when(e["kind"] == "name", new_name(e["entity"])).otherwise(new(e["kind"], e["entity"])))
+    gaps = F.split(body, F.col("__pattern"), -1)
     # a gap before each entity and one after the last
     whole = F.array_join(F.flatten(F.zip_with(gaps, replaced, lambda gap, new: F.array(F.coalesce(gap, F.lit("")), F.coalesce(new, F.lit(""))))), "")
     clean = F.when(F.size("__found") > 0, whole).otherwise(body)
