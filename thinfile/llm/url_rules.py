@@ -2,8 +2,8 @@
 
 Sites listed by an editor decide first; the longest fitting entry wins. The
 other addresses are judged by association rules: FP-growth finds combinations
-of address tokens that labelled unwanted pages share, and those with enough
-support and confidence block. Each rule is filed under one of its tokens, so
+of address tokens that enough labelled unwanted pages share, and those that
+few other pages have block. Each rule is filed under one of its tokens, so
 an address meets only the rules it has a token for.
 """
 
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from thinfile.session import ensure_checkpoint_dir
 
-UNWANTED = "label=unwanted"
-MIN_SUPPORT, MIN_CONFIDENCE = 0.001, 0.8
-#: Labelled pages that a rule needs at least, however few there are in all.
+#: Least share of unwanted pages among the labelled pages that a rule fits.
+MIN_CONFIDENCE = 0.8
+#: Unwanted pages that a rule needs, however many pages are labelled.
 MIN_PAGES = 20
 
 
@@ -55,16 +55,30 @@ def tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(marked, F.transform(words, lambda t: F.concat(F.lit("path="), F.lower(t)))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Token sets that mean an unwanted page: ``tokens``, ``confidence``, ``support``.
+def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Token sets that mean an unwanted page: ``tokens``, ``confidence``, and ``n``, the unwanted pages that have them.
 
     ``labelled`` has ``tokens`` and boolean ``unwanted``; rows with a null are
     not used. A rule that contains a shorter rule adds nothing and is dropped.
     """
-    items = labelled.where("tokens is not null and unwanted is not null").select(F.when(F.col("unwanted"), F.array_append("tokens", F.lit(UNWANTED))).otherwise(F.col("tokens")).alias("items"))
-    support = min(1.0, max(min_support, min_pages / max(1, items.count())))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED))).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support").checkpoint()
+    pages = labelled.where("tokens is not null and unwanted is not null").select("tokens", "unwanted", F.monotonically_increasing_id().alias("id")).checkpoint()
+    counts = pages.select("unwanted", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("pages"), F.count_if("unwanted").alias("n"))
+    counts = counts.where(F.col("n") >= min_pages).withColumn("confidence", F.col("n") / F.col("pages")).checkpoint()
+    alone = counts.where(F.col("confidence") >= min_confidence).select(F.array("token").alias("tokens"), "confidence", "n")
+    # only tokens that are no rule by themselves can make a longer one
+    rest = counts.where(F.col("confidence") < min_confidence).select("token", "pages")
+    items = pages.where("unwanted").select("id", F.explode("tokens").alias("token")).join(rest, "token").groupBy("id").agg(F.collect_list("token").alias("items")).where(F.size("items") > 1).checkpoint()
+    # half a page less, so that rounding does not ask for one more
+    support = min(1.0, (min_pages - 0.5) / max(1, items.count()))
+    sets = FPGrowth(itemsCol="items", minSupport=support).fit(items).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= min_pages))
+    sets = sets.select(F.array_sort("items").alias("needed"), F.col("freq").alias("n")).checkpoint()
+    # other pages meet a set by its rarest token
+    index = sets.select("needed", F.explode("needed").alias("token")).join(rest, "token").groupBy("needed").agg(F.min_by("token", F.struct("pages", "token")).alias("token"))
+    others = pages.where("not unwanted").groupBy("tokens").agg(F.count("*").alias("times"))
+    others = others.select("tokens", "times", F.explode("tokens").alias("token")).join(index, "token").where(F.size(F.array_except("needed", "tokens")) == 0)
+    others = others.groupBy("needed").agg(F.sum("times").alias("others"))
+    longer = sets.join(others, "needed", "left").select(F.col("needed").alias("tokens"), (F.col("n") / (F.col("n") + F.coalesce("others", F.lit(0)))).alias("confidence"), "n")
+    rules = alone.union(longer.where(F.col("confidence") >= min_confidence)).checkpoint()
     wider = rules.select(F.col("tokens").alias("t"), F.explode("tokens").alias("token")).alias("w")
     shorter = rules.select(F.col("tokens").alias("s"), F.element_at("tokens", 1).alias("token"))
     covered = wider.join(shorter, "token").where((F.size("s") < F.size("t")) & (F.size(F.array_except("s", "t")) == 0)).select(F.col("t").alias("tokens")).distinct()
