@@ -77,7 +77,7 @@ def identify(pages: DataFrame, labelled: DataFrame, url: str = "url", html: str
 
     address, page = F.col(f"`{url}`"), F.col(f"`{html}`")
     host = F.nullif(F.lower(F.regexp_extract(address, r"^[^:/?#]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    declared = F.nullif(F.lower(F.regexp_extract(F.substring(page, 1, 4096), r"""(?i)<html[^>]*\blang\s*=\s*["']?([a-z]{2,3})""", 1)), F.lit(""))
+    declared = F.nullif(F.lower(F.regexp_extract(page, r"""(?i)<html[^>]*\blang\s*=\s*["']?([a-z]{2,3})""", 1)), F.lit(""))
     source = pages.select("page_id", host.alias("host"), declared.alias("declared_lang"), page.alias("__html"))
     rows = map_texts(source, "__html", "text_log array<double>, best int", likelihoods, keep=["page_id", "host", "declared_lang"]).checkpoint()
     rows = rows.withColumns({"suffix": F.substring_index("host", ".", -1), "domain": F.substring_index("host", ".", -2)})
