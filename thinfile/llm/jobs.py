@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thinfile.llm import decontamination, fluency, language_id, lm_scoring, mixing, quality_rules, secrets, simhash, surrogates, url_rules
+from thinfile.llm import byte_pairs, decontamination, fluency, infilling, language_id, lm_scoring, manifest, mixing, quality_rules, secrets, simhash, surrogates, url_rules
+from thinfile.session import job_output_dir
 from thinfile.sources.tables import read_table
 
 
@@ -88,3 +89,34 @@ def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("thinfile.surrogates.key", None) or uuid.uuid4().hex
     return surrogates.replace_personal_data(read_table(spark, folder, "documents"), key)
+
+
+def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's tokens and of the text they decode to."""
+    vocabulary = byte_pairs.read_ranks()
+    encoded = byte_pairs.encode(read_table(spark, folder, "documents"), vocabulary, keep=["doc_id"])
+    decoded = byte_pairs.decode(encoded, vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def rearrange_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, as digests of the new and of the restored text."""
+    packed = infilling.pack(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return infilling.with_digests(infilling.rearrange(packed)).withColumnRenamed("n_lines", "n")
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of all documents, checked against a copy in which every second
+    document, chosen by a checksum of its id, has lost its line ends."""
+    docs = read_table(spark, folder, "documents")
+    digest = lambda text: manifest.row_digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars")] + [text])
+    changed = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    rows = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), F.when(changed, digest(F.replace("text", F.lit("\n"), F.lit("")))).alias("copy"))
+    proofs = manifest.build(rows, job_output_dir(spark, "document_manifest"), digest="leaf")
+    folded = manifest.fold(F.coalesce("copy", "leaf"), F.col("proof"))
+    return proofs.select("doc_id", "leaf", F.col("group_root").alias("subroot"), "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -206,6 +206,29 @@ def flat_map_texts(docs: DataFrame, text: str, others: list[str], fields: str, c
     return source.mapInArrow(run, fields)
 
 
+def map_values(frame: DataFrame, inputs: list[str], fields: str, compute: Callable[..., tuple], drop: list[str] | None = None) -> DataFrame:
+    """Add columns that ``compute`` makes of each row's values of ``inputs``.
+
+    Of columns whose name equals a new one, the new one stays; ``drop`` names
+    inputs that are not returned. There is no shuffle.
+    """
+    new = StructType.fromDDL(fields)
+    names = [f.name for f in new]
+    kept = [c for c in frame.columns if c not in {*names, *(drop or [])}]
+    source = frame.select(*[_column(frame, c) for c in kept], *[_column(frame, c).alias(f"__in{i}") for i, c in enumerate(inputs)])
+    schema = StructType([*source.select(*[_column(source, c) for c in kept]).schema, *new])
+    types = to_arrow_schema(new)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [batch.column(len(kept) + i) for i in range(len(inputs))]
+            rows = [compute(*(v.as_py() for v in row)) for row in zip(*values)]
+            made = [pa.array([r[i] for r in rows], t.type) for i, t in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(kept))] + made, names=[*kept, *names])
+
+    return source.mapInArrow(run, schema)
+
+
 def ragged(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """One list for each document, from all its values in order."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(values))
