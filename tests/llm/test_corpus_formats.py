@@ -29,23 +29,25 @@ def vocabulary() -> bytes:
 
 @pytest.fixture(scope="module")
 def plain_encoder(vocabulary):
-    ranks = byte_pairs.Encoder(vocabulary, byte_pairs.SPLIT).ranks
+    ranks = byte_pairs.Encoder(vocabulary).ranks
     return tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_transducer_equals_merging(vocabulary, plain_encoder, monkeypatch):
     monkeypatch.setattr(byte_pairs, "STATES", 500)  # forgets states many times
-    monkeypatch.setattr(byte_pairs, "PIECES", 50)
-    encoder, pick = byte_pairs.Encoder(vocabulary, byte_pairs.SPLIT), random.Random(5)
+    encoder, pick = byte_pairs.Encoder(vocabulary), random.Random(5)
     tokens = [t.decode(errors="ignore") for t in pick.sample(sorted(encoder.ranks), 3000)]
     texts = NASTY + ["".join(pick.choices(tokens, k=6)) for _ in range(2000)]
     texts += ["".join(pick.choices("abcdehlnorst", k=25)) for _ in range(500)] + ["".join(map(chr, pick.choices(range(32, 0xD000), k=20))) for _ in range(300)]
-    for text in texts:
-        assert encoder.encode(text).tolist() == plain_encoder.encode_ordinary(text)
+    for some in itertools.batched(texts, 100):
+        ids, counts = encoder.encode(list(some))
+        wanted = [plain_encoder.encode_ordinary(text) for text in some]
+        assert counts.tolist() == list(map(len, wanted))
+        assert ids.tolist() == list(itertools.chain.from_iterable(wanted))
 
 
 def test_tokens_leave_after_bounded_lookahead(vocabulary):
-    transducer = byte_pairs.Encoder(vocabulary, byte_pairs.SPLIT).transducer
+    transducer = byte_pairs.Encoder(vocabulary).transducer
     longest, state, sent = max(map(len, transducer.ranks)), transducer.start, 0
     for n, byte in enumerate((prose(3, 400).replace(" ", "")).encode(), 1):
         state, sure = state.steps.get(byte) or transducer.step(state, byte)

@@ -16,7 +16,7 @@ out whole.
 Null and empty texts have no tokens. Rows keep their order within a partition,
 repeated rows are encoded alike, and other columns stay; an input column named
 like a new one is replaced. Memory is bounded by a block of texts (at least one
-text), the vocabulary and two tables of fixed size that start anew when full.
+text), the vocabulary and a table of states that starts anew when full.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from itertools import chain
 from math import inf
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
@@ -37,10 +38,10 @@ from thinfile.llm.text import Block, map_texts, map_values, ragged
 
 #: How the vocabularies of this family split a text into pieces before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States and pieces that a task remembers before it starts anew.
-STATES, PIECES = 150_000, 200_000
-#: Longest piece that is remembered, and number of tokens decoded at a time.
-PIECE_CHARS, RUN_TOKENS = 40, 1 << 16
+#: States that a task remembers before it starts anew.
+STATES = 300_000
+#: Bytes of text encoded together (at least one text), and tokens decoded at a time.
+BLOCK_BYTES, RUN_TOKENS = 1 << 21, 1 << 16
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -51,13 +52,26 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 class State:
-    """Tokenisations that are still possible, each with the bytes read since its last token."""
+    """Tokenisations that are still possible.
 
-    __slots__ = ("open", "steps", "rest")
+    ``tail`` holds the bytes since the last certain token, ``sizes`` the length
+    (up to 255) of the token that ends at each of them, and ``open`` the places
+    after which the next token may still begin. ``last`` is the certain token
+    before the tail, where it can still have a direct successor.
+    """
 
-    def __init__(self, open_: tuple):
-        self.open, self.steps = open_, {}
-        self.rest = open_[-1][0][1:]
+    __slots__ = ("last", "tail", "sizes", "open", "steps")
+
+    def __init__(self, last: bytes, tail: bytes, sizes: bytes, open_: tuple[int, ...]):
+        self.last, self.tail, self.sizes, self.open, self.steps = last, tail, sizes, open_, {}
+
+    def tokens(self, end: int) -> list[bytes]:
+        """Tokens of the tail up to a place at which one ends."""
+        found = []
+        while end:
+            found.append(self.tail[end - self.sizes[end - 1] : end])
+            end -= self.sizes[end - 1]
+        return found[::-1]
 
 
 class Transducer:
@@ -67,12 +81,12 @@ class Transducer:
         self.ranks = ranks
         self.unfinished = {token[:n] for token in ranks for n in range(len(token))}
         self.borders: dict[bytes, tuple[list, list]] = {}
-        self.start = State((((b"",), b""),))
+        self.start = State(b"", b"", b"", (0,))
         self.forget()
 
     def forget(self) -> None:
         self.start.steps.clear()
-        self.states = {self.start.open: self.start}
+        self.states = {}
 
     def border(self, token: bytes) -> tuple[list[tuple[bytes, float]], list[tuple[bytes, float]]]:
         """What stands first and last while the bytes of a token are merged,
@@ -98,24 +112,34 @@ class Transducer:
                     return False
         return True
 
-    def step(self, state: State, byte: int) -> tuple[State, list[int]]:
+    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """The state after one more byte, and the tokens that are now certain."""
-        letter, ranks = bytes((byte,)), self.ranks
-        open_ = [(path, read + letter) for path, read in state.open]
-        ended = next((*path, read) for path, read in open_ if read in ranks and (path[-1] == b"" or self.may_follow(path[-1], read)))
-        open_ = [x for x in open_ if x[1] in self.unfinished]
-        open_.append((ended, b""))
-        shortest = min(len(path) for path, _ in open_)
-        same = 1
-        while same < shortest and all(path[same] == ended[same] for path, _ in open_):
-            same += 1
-        # the last certain token matters only while the next one may directly follow it
-        before = ended[same - 1] if same == shortest else b""
-        key = tuple([((before, *path[same:]), read) for path, read in open_])
+        tail, sizes, open_, size = state.tail + bytes((byte,)), state.sizes, [], 0
+        for place in state.open:
+            read = tail[place:]
+            if not size and read in self.ranks:
+                last = tail[place - sizes[place - 1] : place] if place else state.last
+                if not last or self.may_follow(last, read):
+                    size = len(read)
+            if read in self.unfinished:
+                open_.append(place)
+        sizes, same = sizes + bytes((size,)), len(tail)
+        for place in open_:  # go back to the last token that all have in common
+            while place != same:
+                if place > same:
+                    place -= sizes[place - 1]
+                else:
+                    same -= sizes[same - 1]
+        open_.append(len(tail))
+        last = state.last
+        sure = State(last, tail, sizes, ()).tokens(same) if same else ()
+        if same:
+            last, tail, sizes, open_ = sure[-1], tail[same:], sizes[same:], [place - same for place in open_]
+        key = last if open_[0] == 0 else b"", tail, sizes
         reached = self.states.get(key)
         if reached is None:
-            reached = self.states[key] = State(key)
-        state.steps[byte] = reached, [ranks[t] for t in ended[1:same]]
+            reached = self.states[key] = State(*key, tuple(open_))
+        state.steps[byte] = reached, tuple([self.ranks[token] for token in sure])
         return state.steps[byte]
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
@@ -128,27 +152,33 @@ class Transducer:
             state, sure = state.steps.get(byte) or self.step(state, byte)
             if sure:
                 out += sure
-        return (*out, *[self.ranks[token] for token in state.rest])
+        return (*out, *[self.ranks[token] for token in state.tokens(len(state.tail))])
 
 
-class Encoder(dict):
-    """Tokens by piece of text: remembered ones, and others from the transducer."""
+class Encoder:
+    """A vocabulary with its transducer and the way it splits texts."""
 
-    def __init__(self, vocabulary: bytes, split: str):
+    def __init__(self, vocabulary: bytes, split: str = SPLIT):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines()) if token}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.transducer, self.split = Transducer(self.ranks), regex.compile(split)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        tokens = self.transducer.encode(piece.encode())
-        if len(piece) <= PIECE_CHARS:
-            if len(self) >= PIECES:
-                self.clear()
-            self[piece] = tokens
-        return tokens
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.split.findall(text))), np.int32)
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens of the texts in order, and their number in each text.
+        Each distinct piece is encoded once, neighbours in the alphabet together."""
+        pieces = [self.split.findall(text) for text in texts]
+        coded = pa.array(list(chain.from_iterable(pieces)), pa.large_string()).dictionary_encode()
+        names = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        tokens = dict.fromkeys(sorted(names))
+        for name in tokens:
+            tokens[name] = self.transducer.encode(name)
+        sizes = np.array([len(tokens[name]) for name in names], np.int64)
+        flat = np.fromiter(chain.from_iterable(tokens[name] for name in names), np.int32)
+        piece = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[piece])])
+        begins = (np.cumsum(sizes) - sizes)[piece]
+        ids = flat[np.repeat(begins - ends[:-1], sizes[piece]) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.cumsum([0, *map(len, pieces)])])
 
 
 @lru_cache(maxsize=2)
@@ -160,11 +190,9 @@ def encode(docs: DataFrame, vocabulary: bytes, text: str = "text", keep: list[st
     """Add ``token_ids``, the tokens of each text; special tokens are ordinary text."""
 
     def compute(block: Block) -> dict[str, object]:
-        encoder = _encoder(vocabulary, split)
-        tokens = [encoder.encode(t) for t in block.strings().to_pylist()]
-        return {"token_ids": ragged(np.concatenate(tokens), np.array([len(t) for t in tokens]))}
+        return {"token_ids": ragged(*_encoder(vocabulary, split).encode(block.strings().to_pylist()))}
 
-    return map_texts(docs, text, "token_ids array<int>", compute, keep)
+    return map_texts(docs, text, "token_ids array<int>", compute, keep, BLOCK_BYTES)
 
 
 def decode_runs(runs: Iterator[bytes]) -> Iterator[str]:
