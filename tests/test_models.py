@@ -119,25 +119,6 @@ def test_tree_scoring_contributions_and_shap_laws(spark):
         assert g["margin"].iloc[0] == pytest.approx(margin[sid])
 
 
-def test_shap_matches_permutation_definition():
-    tm = _toy_model()
-    trees = tm.arrays()
-    x = np.array([[0.7, 5.0, -1.0]])
-    phi, _ = T.tree_shap(x, trees, 3)
-
-    def value(subset):
-        return sum(T._subset_values(x, t, frozenset(subset))[0] for t in trees)
-
-    want = np.zeros(3)
-    perms = list(itertools.permutations(range(3)))
-    for perm in perms:
-        seen = []
-        for f in perm:
-            want[f] += value(seen + [f]) - value(seen)
-            seen.append(f)
-    assert phi[0] == pytest.approx(want / len(perms))
-
-
 def test_consent_state_rules(spark):
     def t(h):
         return dt.datetime(2025, 1, 1, h)

@@ -15,6 +15,7 @@ from thinfile.operators import calibration as CAL
 from thinfile.operators import sampling as SM
 from thinfile.operators import scoring as S
 from thinfile.operators import trees as T
+from thinfile.operators import tuning as TU
 from thinfile.operators import validation as V
 from thinfile.session import job_output_dir, once_per_input, table_path, write_table
 from thinfile.sources.tables import Tables
@@ -195,17 +196,8 @@ def reason_codes(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def _reason_codes(rows: DataFrame, model, n: int) -> DataFrame:
-    sv = T.shap_values(rows, model)
-    w = Window.partitionBy("sk_id_curr").orderBy(F.abs("shap").desc(), "feature")
-    ranked = sv.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select(
-        "sk_id_curr",
-        F.col("rank").cast("int"),
-        "feature",
-        "value",
-        F.round("shap", 4).alias("shap"),
-        F.when(F.col("shap") > 0, "increases_risk").otherwise("decreases_risk").alias("direction"),
-    )
+    direction = F.when(F.col("shap") > 0, "increases_risk").otherwise("decreases_risk")
+    return T.strongest_shap_values(rows, model, n).select("sk_id_curr", "rank", "feature", "value", F.round("shap", 4).alias("shap"), direction.alias("direction"))
 
 
 KEEP_ABOVE = 0.001
@@ -256,13 +248,10 @@ def improvement_tips(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     m, test = _test_rows(spark, folder)
     gains = T.feature_gain_table(spark, m["model"])
-    sv = T.shap_values(test, m["model"])
-    mean_abs = sv.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
-    expected = sv.agg(F.avg("margin").alias("expected_value")).withColumn("_o", F.lit(1))
     w = Window.orderBy(F.col("gain").desc(), "feature")
     ranked = gains.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    j = ranked.join(mean_abs, "feature", "left").withColumn("_o", F.lit(1)).join(F.broadcast(expected), "_o")
-    return j.select("feature", F.col("rank").cast("int"), "gain", F.coalesce("mean_abs_shap", F.lit(0.0)).alias("mean_abs_shap"), "expected_value")
+    means = T.mean_shap_values(test, m["model"])  # one row per feature
+    return ranked.join(means, "feature", "left").select("feature", F.col("rank").cast("int"), "gain", F.coalesce("mean_abs_shap", F.lit(0.0)).alias("mean_abs_shap"), F.col("mean_margin").alias("expected_value"))
 
 
 def credit_service_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,72 +317,8 @@ def model_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return spark.createDataFrame(rows, "table_name string, version string, loaded_version string, rows long, round_trip boolean")
 
 
-TUNE_TRIALS = 50
-TUNE_SEED = 2024
-
-
-def tuning_space(trials: int = TUNE_TRIALS, seed: int = TUNE_SEED) -> list[dict[str, float]]:
-    """Seeded random draws of nine boosted-tree settings. MLlib's trees have
-    no leaf penalties, so the two penalty draws are recorded but do not
-    change the fit."""
-    import random
-
-    rnd = random.Random(seed)
-    out = []
-    for _ in range(trials):
-        out.append(
-            {
-                "n_trees": float(rnd.randint(10, 50)),
-                "max_depth": float(rnd.randint(2, 5)),
-                "learning_rate": round(rnd.uniform(0.02, 0.3), 4),
-                "subsample": round(rnd.uniform(0.6, 1.0), 3),
-                "colsample": round(rnd.uniform(0.5, 1.0), 3),
-                "min_child_weight": round(rnd.uniform(0.0, 0.05), 4),
-                "reg_alpha": round(rnd.uniform(0.0, 1.0), 3),
-                "reg_lambda": round(rnd.uniform(0.0, 1.0), 3),
-                "min_split_gain": round(rnd.uniform(0.0, 0.01), 5),
-            }
-        )
-    return out
-
-
-def tune_boosted_trees(spark: SparkSession, folder: str, trials: int = TUNE_TRIALS, parallelism: int = 8) -> DataFrame:
-    """Random search by mean 5-fold stratified AUC on the training split,
-    with MLlib's cross-validator over the stratified folds (fits run in
-    parallel)."""
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.tuning import CrossValidator
-
-    data = _prepared(spark, folder)
-    train = SM.with_positive_weight(data.where(F.col("split") == "train"), "target", "weight")
-    feats = list(A.ALL_FEATURES)
-    filled = train.select(
-        F.col("target").cast("double").alias("label"), "weight", "fold",
-        *[F.coalesce(F.col(c).cast("double"), F.lit(T.MISSING)).alias(c) for c in feats],
-    )
-    vec = VectorAssembler(inputCols=feats, outputCol="features").transform(filled).select("label", "weight", "fold", "features").cache()
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=7, maxBins=32)
-    space = tuning_space(trials)
-    maps = []
-    for p in space:
-        maps.append(
-            {
-                gbt.maxIter: int(p["n_trees"]),
-                gbt.maxDepth: int(p["max_depth"]),
-                gbt.stepSize: p["learning_rate"],
-                gbt.subsamplingRate: p["subsample"],
-                gbt.featureSubsetStrategy: str(p["colsample"]),
-                gbt.minWeightFractionPerNode: p["min_child_weight"],
-                gbt.minInfoGain: p["min_split_gain"],
-            }
-        )
-    ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=maps, evaluator=ev, foldCol="fold", numFolds=5, parallelism=parallelism, seed=7)
-    model = cv.fit(vec)
-    vec.unpersist()
-    aucs = [float(a) for a in model.avgMetrics]
-    best = max(range(len(aucs)), key=lambda i: (aucs[i], -i))
-    rows = [(i, {k: float(v) for k, v in space[i].items()}, aucs[i], i == best) for i in range(len(aucs))]
-    return spark.createDataFrame(rows, "trial int, params map<string,double>, mean_auc double, best boolean")
+def tune_boosted_trees(spark: SparkSession, folder: str, trials: int = 50, seed: int = 2024) -> DataFrame:
+    """Random search over nine boosted-tree settings by mean ROC area over the
+    five stratified folds of the training split."""
+    train = _prepared(spark, folder).where(F.col("split") == "train")
+    return TU.search(train, list(A.ALL_FEATURES), TU.draw_settings(trials, seed))
