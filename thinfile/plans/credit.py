@@ -7,6 +7,8 @@ node table) is kept so that scoring and explanation jobs reuse it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from thinfile.operators import trees as T
 from thinfile.operators import tuning as TU
 from thinfile.operators import validation as V
 from thinfile.session import job_output_dir, once_per_input, table_path, write_table
+from thinfile.sources import audit as AU
 from thinfile.sources.tables import Tables
 
 FOLD_SEED = "fold-v1"
@@ -254,13 +257,11 @@ def feature_importance(spark: SparkSession, folder: str, top: int = 20) -> DataF
     return ranked.join(means, "feature", "left").select("feature", F.col("rank").cast("int"), "gain", F.coalesce("mean_abs_shap", F.lit(0.0)).alias("mean_abs_shap"), F.col("mean_margin").alias("expected_value"))
 
 
-def credit_service_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def credit_service_scoring(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Score each applicant record as the model service does: serving-mode
     features with the frozen encoding map, the tree model, Platt and PDO,
     risk level, the five strongest reason codes and an audit entry. The
     entry's input hash covers what the model reads, never the label."""
-    from thinfile.sources.audit import prediction_rows
-
     t = Tables(spark, folder)
     m = fitted_credit_model(spark, folder)
     apps = t.applicants
@@ -277,17 +278,31 @@ def credit_service_scoring(spark: SparkSession, folder: str) -> DataFrame:
     code = F.struct("rank", F.element_at(names, F.col("feature") + 1).alias("feature"), "shap", "direction")
     codes = _reason_codes(feats, m["model"], 5).groupBy("sk_id_curr").agg(F.sort_array(F.collect_list(code)).alias("reason_codes"))
     out = cal.join(codes, "sk_id_curr", "left").select("sk_id_curr", F.col("p").alias("p_raw"), "p_cal", "score", level.alias("risk_level"), "reason_codes")
-    return prediction_rows(out, feats, "credit_score", "credit_model", m["model"])
+    return AU.prediction_rows(out, feats, "credit/score", "credit_model", m["model"], run or uuid.uuid4().hex)
 
 
-def prediction_log(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def prediction_log(spark: SparkSession, folder: str, out_dir: str | None = None, run: str | None = None) -> DataFrame:
     """Append one audit row per prediction to the prediction log and return
     the log as stored."""
-    scored = credit_service_scoring(spark, folder)
-    d = job_output_dir(spark, "prediction_log", out_dir)
-    log = scored.select("audit_id", "timestamp", "endpoint", "model_name", "model_version", "input_hash", "output_json")
-    write_table(log, table_path(d, "log"), mode="append")
-    return spark.read.schema(log.schema).parquet(table_path(d, "log"))
+    run = run or uuid.uuid4().hex
+    path = table_path(job_output_dir(spark, "prediction_log", out_dir), "log")
+    return AU.append_predictions(credit_service_scoring(spark, folder, run), path, run)
+
+
+def prediction_lookup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Score all valid applicants in two runs, then read each prediction back
+    from the log by its id."""
+    path = table_path(job_output_dir(spark, "prediction_lookup", out_dir), "log")
+    valid = A.validate_applicants(Tables(spark, folder).applicants).where("valid").select("sk_id_curr")
+    ids = None
+    for run in (1, 2):
+        scored = credit_service_scoring(spark, folder, str(run)).join(valid, "sk_id_curr", "left_semi")
+        log = AU.append_predictions(scored, path, str(run))
+        issued = scored.select(F.lit(run).alias("run"), "sk_id_curr", "audit_id")
+        ids = issued if ids is None else ids.unionByName(issued)
+    output = F.from_json("output_json", "p_cal double, score int")
+    found = AU.look_up(log, ids).withColumn("output", output)
+    return found.select("run", "sk_id_curr", "audit_id", "endpoint", "model_version", "input_hash", F.col("output.p_cal").alias("default_prob"), F.col("output.score").alias("credit_score"))
 
 
 def model_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

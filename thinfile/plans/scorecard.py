@@ -17,7 +17,7 @@ from thinfile.operators import woe as W
 from thinfile.plans import behaviour as B
 from thinfile.session import job_output_dir, materialised, once_per_input, table_path, write_table
 from thinfile.sources import bank_payload as BP
-from thinfile.sources.tables import Tables
+from thinfile.sources.tables import Tables, table_location
 
 FEATURES = list(L.FEATURES)
 ISO_FOLDS = 3
@@ -75,8 +75,9 @@ def _raw_scores(df: DataFrame, sc: W.Scorecard, keep=("loan_id", "label", "split
 
 
 def fitted_scorecard(spark: SparkSession, folder: str) -> dict:
-    """The scorecard with its bins, raw scores and calibration, fitted once while the tables stay as they are."""
-    return once_per_input(spark, ("scorecard", folder), lambda: _fit_scorecard(spark, folder))
+    """The scorecard with its bins, raw scores and calibration, fitted once while ledger and loans stay as they are."""
+    tables = tuple(table_location(folder, name) for name in ("ledger_txns", "loan_book"))
+    return once_per_input(spark, ("scorecard", tables), lambda: _fit_scorecard(spark, folder))
 
 
 def _fit_scorecard(spark: SparkSession, folder: str) -> dict:

@@ -112,13 +112,19 @@ _MATERIALISED: dict[tuple, tuple] = {}
 
 
 def inputs_version(spark: SparkSession, folder: str | tuple[str, ...]) -> tuple:
-    """Path, size and writing time of every file below a data folder or of
-    the given files. It changes when any of them is written anew."""
+    """Number of files below a data folder, or of the given files, and a digest
+    of their paths, sizes and writing times. It changes when any is written anew."""
     from thinfile.sources.tables import data_paths
 
     paths = [p for f in ([folder] if isinstance(folder, str) else folder) for p in data_paths(f)]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    return tuple(sorted(map(tuple, files.select("path", "length", "modificationTime").collect())))
+    return tuple(files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
+def forget_results(folder: str) -> None:
+    """Stop keeping results of a folder that will not be read again."""
+    for key in [k for k in _MATERIALISED if folder in str(k[2])]:
+        del _MATERIALISED[key]
 
 
 def once_per_input(spark: SparkSession, key: tuple, build):

@@ -23,8 +23,8 @@ from thinfile.operators import consent as C
 from thinfile.operators import fraud as FR
 from thinfile.operators import identity as ID
 from thinfile.operators import requests as RQ
-from thinfile.operators.throttle import throttle
-from thinfile.session import job_output_dir, table_path
+from thinfile.operators.throttle import SLIDING_SECONDS, quiet_runs, throttle
+from thinfile.session import forget_results, job_output_dir, table_path
 from thinfile.sources.tables import read_table, table_location
 
 
@@ -220,47 +220,87 @@ def throttle_audit(spark: SparkSession, folder: str) -> DataFrame:
     return throttle(read_table(spark, folder, "kyc_attempts"))
 
 
+#: How long attempts wait for earlier ones that are still on their way.
+THROTTLE_DELAY_SECONDS = 3600
+_ATTEMPT = "attempt_id long, borrower_id string, ts timestamp"
+_DECISION = _ATTEMPT + ", mode string, allowed boolean, retry_after long"
+
+
 def stream_throttle(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The same limits over the stream of attempts. A late attempt can change
-    decisions on later ones, so attempts land in a table as they arrive and
-    the decisions are made on what has landed whenever the result is read."""
+    """The same limits over the stream of attempts, in whatever order they come.
+
+    An attempt waits until the watermark, an hour behind the latest attempt,
+    has passed its run of attempts. Then the run is decided and written once,
+    so a batch reads only what waits. An attempt that comes later still counts:
+    its borrower is decided anew, and the new decisions replace the old ones.
+    Runs that are open when the result is read are decided on what is there.
+    """
     d = job_output_dir(spark, "stream_throttle", out_dir)
-    landed = table_path(d, "attempts")
+    landed, waiting, decided = (table_path(d, name) for name in ("attempts", "waiting", "decisions"))
     ev = _stream(spark, folder, "kyc_attempts").select("attempt_id", "borrower_id", "ts")
-    _run(ev.writeStream.foreachBatch(_batch_writer(landed)), table_path(d, "checkpoint"))
-    return throttle(_read_batches(spark, landed, ev.schema))
+    slot = lambda ts: F.floor(F.unix_seconds(ts) / SLIDING_SECONDS)
+
+    def watermark(batch_id: int) -> F.Column:
+        latest = _read_batches(spark, landed, _ATTEMPT + ", batch int").where(F.col("batch") <= batch_id).agg(F.max("ts")).first()[0]
+        return F.lit(latest).cast("timestamp") - F.make_dt_interval(secs=F.lit(THROTTLE_DELAY_SECONDS))
+
+    def sink(df: DataFrame, batch_id: int):
+        before = watermark(batch_id - 1)
+        df.write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
+        new = spark.read.schema(_ATTEMPT).parquet(f"{landed}/batch={batch_id}")
+        undecided = new
+        if batch_id:
+            undecided = new.unionByName(spark.read.schema(_ATTEMPT).parquet(f"{waiting}/batch={batch_id - 1}"))
+            late = new.where(slot(F.col("ts")) <= slot(before) + 1).select("borrower_id").distinct()
+            if not late.isEmpty():
+                earlier = _read_batches(spark, landed, _ATTEMPT + ", batch int").where(F.col("batch") < batch_id).drop("batch")
+                undecided = undecided.unionByName(earlier.join(late, "borrower_id", "left_semi").select(*new.columns)).distinct()
+        runs = quiet_runs(undecided)
+        ends = runs.groupBy("borrower_id", "run").agg((slot(F.max("ts")) + 1 < slot(watermark(batch_id))).alias("over"))
+        marked = runs.join(ends.withColumnsRenamed({"borrower_id": "b", "run": "r"}), F.col("borrower_id").eqNullSafe(F.col("b")) & (F.col("run") == F.col("r")))
+        marked = marked.select(*new.columns, "over").checkpoint()
+        throttle(marked.where("over")).write.mode("overwrite").parquet(f"{decided}/batch={batch_id}")
+        marked.where("not over").drop("over").write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
+
+    _run(ev.writeStream.foreachBatch(sink), table_path(d, "checkpoint"))
+    left = _read_batches(spark, waiting, _ATTEMPT + ", batch int")
+    last = left.agg(F.max("batch")).first()[0]
+    left = left.where(F.col("batch") == F.lit(last)).drop("batch")
+    final = _read_batches(spark, decided, _DECISION + ", batch int").join(left.select("attempt_id"), "attempt_id", "left_anti")
+    newest = final.groupBy("attempt_id", "mode").agg(F.max_by(F.struct("borrower_id", "ts", "allowed", "retry_after"), "batch").alias("d"))
+    return newest.select("attempt_id", "d.borrower_id", "d.ts", "mode", "d.allowed", "d.retry_after").unionByName(throttle(left))
 
 
 # ---------------------------------------------------------------- scores
 def stream_scores(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Score loan requests as they arrive. Each micro-batch lands in a
-    staging copy of the write log; the application store is rescored from
-    everything staged so far and written as that batch's snapshot, and the
-    prediction log gains one row per newly scored submit write."""
+    """Score loan requests as they arrive. A micro-batch scores the borrowers
+    that it names, from all their requests so far; their rows in the
+    application store are replaced, all others stay. The prediction log gains
+    one row per scored submit write. Everything is written under the batch's
+    id, so a batch that is replayed replaces its own rows."""
     from thinfile.plans import portfolio as PF
 
     d = job_output_dir(spark, "stream_scores", out_dir)
-    req_schema = read_table(spark, folder, "loan_requests").schema
-    staging = table_path(d, "staging")
-    store = table_path(d, "store")
-    log_path = table_path(d, "prediction_log")
+    staging, store, log_path = (table_path(d, name) for name in ("staging", "store", "prediction_log"))
     ev = _stream(spark, folder, "loan_requests")
 
     def sink(df: DataFrame, batch_id: int):
         df.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
-        staged = _read_batches(spark, staging, req_schema)
-        view = _staged_folder(spark, folder, staged, d, batch_id)
-        scored = PF.score_portfolio(spark, view, out_dir=table_path(d, f"run={batch_id}"))
+        new = spark.read.schema(df.schema).parquet(f"{staging}/batch={batch_id}")
+        requests = _read_batches(spark, staging, df.schema).join(new.select("borrower_id").distinct(), "borrower_id", "left_semi").select(*df.columns)
+        view = _staged_folder(spark, folder, requests, d, batch_id)
+        scored = PF.score_portfolio(spark, view, out_dir=table_path(d, "runs"), run=str(batch_id))
         scored.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        subs = RQ.validate_requests(staged).where("valid").select("write_id", "borrower_id")
-        seen = _read_batches(spark, log_path, "write_id long, batch int").where(F.col("batch") != batch_id)
-        new = subs.join(seen, "write_id", "left_anti")
-        new.select("write_id", "borrower_id", F.current_timestamp().alias("scored_at")).write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        seen = _read_batches(spark, log_path, "write_id long, batch int").where(F.col("batch") < batch_id)
+        predicted = RQ.validate_requests(new).where("valid").join(seen, "write_id", "left_anti")
+        predicted.select("write_id", "borrower_id", F.current_timestamp().alias("scored_at")).write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+        forget_results(view)
 
     _run(ev.writeStream.foreachBatch(sink), table_path(d, "checkpoint"))
     stored = spark.read.parquet(store)
-    last = stored.agg(F.max("batch")).first()[0]
-    return stored.where(F.col("batch") == last).drop("batch")
+    columns = [c for c in stored.columns if c not in ("borrower_id", "batch")]
+    newest = stored.groupBy("borrower_id").agg(F.max_by(F.struct(*columns), "batch").alias("row"))
+    return newest.select("borrower_id", "row.*")
 
 
 def _staged_folder(spark, folder, staged: DataFrame, d: str, batch_id: int) -> str:
