@@ -203,3 +203,13 @@ def test_score_distribution_by_hand(spark):
     assert (row["std"], row.p5, row.p95) == (pytest.approx(np.std(scores)), pytest.approx(np.percentile(scores, 5)), pytest.approx(np.percentile(scores, 95)))
     assert row.eligible_share == pytest.approx(0.6)
     assert sum(row[t] for t in ("tier_a_plus", "tier_a", "tier_b_plus", "tier_b", "tier_c")) == 5
+
+
+def test_round_aucs_equal_pair_counts(spark):
+    model = random_model(2, 3, 6, 3)
+    x = np.random.default_rng(5).normal(size=(200, 3))
+    df = spark.createDataFrame([(i, i % 3 // 2, *map(float, r)) for i, r in enumerate(x)], "sk_id_curr long, y int, x0 double, x1 double, x2 double")
+    found = [r.auc for r in T.round_aucs(df, model, "y").orderBy("round").collect()]
+    for k, auc in enumerate(found):
+        cut = T.TreeModel(model.nodes, model.features, tree_limit=k + 1)
+        assert auc == pytest.approx(V.auc(T.score_trees(df, cut).join(df, "sk_id_curr"), "margin", "y"), abs=1e-3)

@@ -38,14 +38,16 @@ def test_applicant_record_has_all_that_the_credit_model_requires(spark):
     assert A.validate_applicants(record).first().valid
 
 
-def test_signals_override_the_average_borrower(spark):
-    none = A.signals_to_features(application(spark, mobile=0, upi=0, geo=0, ecommerce=0)).first()
-    assert none.asDict() == {"borrower_id": "b", **A.AVERAGE_PROFILE}
-    assert set(A.AVERAGE_PROFILE) == set(A.ALL_FEATURES)
-    r = A.signals_to_features(application(spark, mobile=50, upi=10, geo=20, ecommerce=80, salary_consistency=0, failed_tx=25, merchant_diversity=100)).first()
-    assert (r.income_stability, r.salary_consistency, r.cash_flow_stability, r.monthly_income) == pytest.approx((0.5, 0.6, 0.1, 70000))
-    assert (r.days_last_phone_change, r.spending_ratio, r.bill_payment_consistency) == pytest.approx((565, 0.08, 0))
-    assert (r.failed_tx_ratio, r.merchant_diversity, r.region_rating) == pytest.approx((0.75, 10, 2))
+def test_ratings_are_places_among_known_applicants(spark):
+    known = spark.range(101).select(*[(F.col("id") * (i + 1)).cast("double").alias(f) for i, f in enumerate(A.ALL_FEATURES)])
+    deciles = A.feature_deciles(known)
+    scale = {f: i + 1 for i, f in enumerate(A.ALL_FEATURES)}
+    assert deciles["savings_ratio"] == [10 * i * scale["savings_ratio"] for i in range(11)]
+    none = A.signals_to_features(application(spark, mobile=0), deciles).first().asDict()
+    assert none == {"borrower_id": "b", **{f: 50 * scale[f] for f in A.ALL_FEATURES}}
+    r = A.signals_to_features(application(spark, upi=73, failed_tx=80, psychometric=100, ecommerce=100), deciles).first()
+    told = {"cash_flow_stability": 73, "failed_tx_ratio": 20, "savings_ratio": 100, "spending_ratio": 0, "merchant_diversity": 50}
+    assert {f: r[f] for f in told} == {f: pytest.approx(place * scale[f]) for f, place in told.items()}
 
 
 FIGURES = "input_id long, entered_at timestamp, borrower_id string, upi_monthly double, bills_paid int, location string, shopping string, gst_rating double, share_upi boolean, share_bills boolean, share_location boolean, share_shopping boolean, share_gst boolean"

@@ -342,81 +342,43 @@ def validate_applicants(apps: DataFrame) -> DataFrame:
     )
 
 
-# Features of an average borrower, which signal ratings override. The share
-# of defaults stands in for every category encoding.
-AVERAGE_PROFILE = {
-    "age_years": 40.0,
-    "monthly_income": 157500.0,
-    "income_stability": 0.15,
-    "salary_consistency": 0.45,
-    "spending_ratio": 0.08,
-    "savings_ratio": 0.92,
-    "credit_income_ratio": 2.5,
-    "goods_price_ratio": 0.85,
-    "cash_flow_stability": 0.55,
-    "ext_source_1": 0.5,
-    "ext_source_2": 0.56,
-    "ext_source_3": 0.51,
-    "family_size": 2.0,
-    "has_children": 0.0,
-    "documents_provided": 1.0,
-    "region_population_relative": 0.02,
-    "region_rating": 2.0,
-    "days_last_phone_change": 700.0,
-    "bureau_loan_count": 4.0,
-    "bureau_active_count": 1.0,
-    "bureau_avg_days_credit": -800.0,
-    "bureau_credit_sum": 500000.0,
-    "bureau_debt_sum": 50000.0,
-    "bureau_overdue_sum": 0.0,
-    "bureau_max_overdue": 0.0,
-    "bureau_overdue_ratio": 0.0,
-    "bill_payment_consistency": 0.85,
-    "prev_app_count": 3.0,
-    "prev_refused": 0.0,
-    "prev_cancelled": 0.0,
-    "prev_approved": 2.0,
-    "prev_avg_annuity": 10000.0,
-    "merchant_diversity": 3.0,
-    "failed_tx_ratio": 0.1,
-    "enquiries_hour": 0.0,
-    "enquiries_day": 0.0,
-    "enquiries_week": 0.0,
-    "enquiries_mon": 0.0,
-    "enquiries_qrt": 1.0,
-    "enquiries_year": 2.0,
-    **dict.fromkeys(TE_FEATURES, 0.08),
+# The feature that each signal tells something about, and whether a good rating
+# means a low value of it.
+TOLD_BY_SIGNAL = {
+    "salary_consistency": ("salary_consistency", False),
+    "failed_tx": ("failed_tx_ratio", True),
+    "merchant_diversity": ("merchant_diversity", False),
+    "upi": ("cash_flow_stability", False),
+    "mobile": ("bill_payment_consistency", False),
+    "geo": ("days_last_phone_change", False),
+    "ecommerce": ("spending_ratio", True),
+    "psychometric": ("savings_ratio", False),
 }
 
 
-def signals_to_features(apps: DataFrame, profile: dict | None = None) -> DataFrame:
-    """All model features of an application: an average borrower's, save
-    where a signal rating says more.
+def feature_deciles(features: DataFrame) -> dict[str, list[float]]:
+    """Eleven values per feature, from its smallest to its largest, as found
+    among known applicants. A feature without any value gives zeros."""
+    steps = [i / 10 for i in range(11)]
+    row = features.agg(*[F.percentile_approx(F.col(f).cast("double"), steps, 10_000).alias(f) for f in ALL_FEATURES]).first()
+    return {f: list(row[f] or [0.0] * 11) for f in ALL_FEATURES}
 
-    A rating of 0 means "not shared" for mobile, upi, geo and ecommerce; the
-    other three count whenever they are present. ``profile`` replaces single
-    values of the average.
-    """
-    known = {**AVERAGE_PROFILE, **(profile or {})}
 
-    def r(s):
-        return F.col("signals").getField(s).getField("rating")
-
-    def shared(s, value):
-        return F.when(r(s) > 0, value)
-
-    told = {
-        "income_stability": shared("mobile", r("mobile") / 100),
-        "salary_consistency": shared("mobile", 0.3 + 0.006 * r("mobile")),
-        "cash_flow_stability": shared("upi", r("upi") / 100),
-        "monthly_income": shared("upi", 50000 + 2000 * r("upi")),
-        "days_last_phone_change": shared("geo", 365 + 10 * r("geo")),
-        "spending_ratio": shared("ecommerce", 0.05 + 0.0015 * (100 - r("ecommerce"))),
-        "bill_payment_consistency": r("salary_consistency") / 100,
-        "failed_tx_ratio": 1 - r("failed_tx") / 100,
-        "merchant_diversity": 1 + 0.09 * r("merchant_diversity"),
-    }
-    return apps.select("borrower_id", *[F.coalesce(told.get(f, F.lit(None)), F.lit(known[f])).cast("double").alias(f) for f in ALL_FEATURES])
+def signals_to_features(apps: DataFrame, deciles: dict[str, list[float]]) -> DataFrame:
+    """All model features of an application that only has signal ratings.
+
+    A rating of 70 is read as better than 70 in a hundred known applicants, and
+    gives the feature's value at that place. Features that no shared signal
+    tells about take the median. Missing ratings and 0 mean "not shared".
+    """
+    told = {}
+    for signal, (feature, falling) in TOLD_BY_SIGNAL.items():
+        rating = F.col("signals").getField(signal).getField("rating")
+        place = clip((100 - rating if falling else rating) / 10, 0.0, 10.0)
+        step, values = F.least(F.floor(place), F.lit(9)).cast("int"), F.array(*[F.lit(float(v)) for v in deciles[feature]])
+        low, high = F.get(values, step), F.get(values, step + 1)
+        told[feature] = F.when(rating > 0, low + (high - low) * (place - step))
+    return apps.select("borrower_id", *[F.coalesce(told.get(f, F.lit(None)), F.lit(float(deciles[f][5]))).alias(f) for f in ALL_FEATURES])
 
 
 def signals_to_applicant(apps: DataFrame) -> DataFrame:

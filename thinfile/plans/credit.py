@@ -215,19 +215,17 @@ def top_factors(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     return r.select("sk_id_curr", F.col("rank").cast("int"), "feature", "contribution", pts.cast("int").alias("points"))
 
 
-# Advice per feature, with a generic tip for applicants with no
-# risk-raising factor.
-TIPS = {
-    "income_stability": "A longer time in the same job lowers this risk; apply again after a few more months.",
-    "salary_consistency": "Have your pay arrive in one account on a fixed day.",
-    "spending_ratio": "Choose a smaller loan or a longer term, so the instalment takes less of your income.",
-    "savings_ratio": "Set a fixed amount aside each month before you apply.",
-    "cash_flow_stability": "Spread large expenses so that months end with money left.",
-    "bill_payment_consistency": "Clear overdue instalments first, then keep each due date.",
-    "failed_tx_ratio": "Check your balance before payments are taken, so that none bounce.",
-    "merchant_diversity": "Use the account for everyday purchases, not only for transfers.",
-    "documents_provided": "Upload the documents that are still missing from your application.",
-}
+# What an applicant can do about each family of features. The others describe
+# the person or the place and cannot be changed.
+ADVICE = (
+    (A.BUREAU_FEATURES, "Pay off what is overdue at other lenders, then the smallest of those loans."),
+    (A.PRIOR_FEATURES, "Let some months pass after a refused application before you send the next."),
+    (tuple(f"enquiries_{e}" for e in A.ENQUIRIES), "Compare offers without applying, since every application is counted."),
+    (("monthly_income", "spending_ratio", "savings_ratio", "credit_income_ratio", "goods_price_ratio", "cash_flow_stability"), "Ask for less money or for more months to pay it back."),
+    (("ext_source_1", "ext_source_2", "ext_source_3"), "Ask the rating agencies for your file and have mistakes in it corrected."),
+    (("documents_provided",), "Add more of the optional documents to your application."),
+)
+TIPS = {feature: tip for features, tip in ADVICE for feature in features}
 GENERIC_TIP = "Nothing stands out against you; keep your accounts and payments as they are."
 
 
