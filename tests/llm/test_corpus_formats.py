@@ -7,7 +7,9 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 import zstandard
 from corpus_rows import frame, odd_rows, prose
@@ -18,6 +20,9 @@ from thinfile.llm import byte_pairs, infilling, manifest
 NASTY = ["", " ", "\n\n \t x", "aaaaaaaaaaaaaaaa", "don't we'll 'S", "日本語テキスト 👩‍👩‍👧 ñ é", "<|endoftext|>", "\x1c\x85  　a", "0123456789" * 30, "=" * 300, "ab" * 2000]
 
 
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def sha(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -30,7 +35,7 @@ def vocabulary() -> bytes:
 @pytest.fixture(scope="module")
 def plain_encoder(vocabulary):
     ranks = byte_pairs.Encoder(vocabulary).ranks
-    return tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_transducer_equals_merging(vocabulary, plain_encoder, monkeypatch):
@@ -40,7 +45,7 @@ def test_transducer_equals_merging(vocabulary, plain_encoder, monkeypatch):
     texts = NASTY + ["".join(pick.choices(tokens, k=6)) for _ in range(2000)]
     texts += ["".join(pick.choices("abcdehlnorst", k=25)) for _ in range(500)] + ["".join(map(chr, pick.choices(range(32, 0xD000), k=20))) for _ in range(300)]
     for some in itertools.batched(texts, 100):
-        ids, counts = encoder.encode(list(some))
+        ids, counts = encoder.encode(pa.array([regex.findall(SPLIT, text) for text in some], pa.list_(pa.string())))
         wanted = [plain_encoder.encode_ordinary(text) for text in some]
         assert counts.tolist() == list(map(len, wanted))
         assert ids.tolist() == list(itertools.chain.from_iterable(wanted))

@@ -31,17 +31,18 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from thinfile.llm.text import Block, map_texts, map_values, ragged
+from thinfile.llm.text import map_values, ragged
 
 #: How the vocabularies of this family split a text into pieces before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Letters that Unicode has gained after the JVM's version count as signs.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 #: States that a task remembers before it starts anew.
-STATES = 300_000
-#: Bytes of text encoded together (at least one text), and tokens decoded at a time.
-BLOCK_BYTES, RUN_TOKENS = 1 << 21, 1 << 16
+STATES = 200_000
+#: Pieces encoded together (at least those of one text), and tokens decoded at a time.
+BLOCK_PIECES, RUN_TOKENS = 1 << 21, 1 << 16
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -86,7 +87,7 @@ class Transducer:
 
     def forget(self) -> None:
         self.start.steps.clear()
-        self.states = {}
+        self.states, self.shapes = {}, {}
 
     def border(self, token: bytes) -> tuple[list[tuple[bytes, float]], list[tuple[bytes, float]]]:
         """What stands first and last while the bytes of a token are merged,
@@ -138,7 +139,11 @@ class Transducer:
         key = last if open_[0] == 0 else b"", tail, sizes
         reached = self.states.get(key)
         if reached is None:
-            reached = self.states[key] = State(*key, tuple(open_))
+            # many states share their sizes and open places
+            shape = sizes, tuple(open_)
+            shape = self.shapes.setdefault(shape, shape)
+            key = key[0], tail, shape[0]
+            reached = self.states[key] = State(*key, shape[1])
         state.steps[byte] = reached, tuple([self.ranks[token] for token in sure])
         return state.steps[byte]
 
@@ -156,19 +161,18 @@ class Transducer:
 
 
 class Encoder:
-    """A vocabulary with its transducer and the way it splits texts."""
+    """A vocabulary with its transducer."""
 
-    def __init__(self, vocabulary: bytes, split: str = SPLIT):
+    def __init__(self, vocabulary: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines()) if token}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.transducer, self.split = Transducer(self.ranks), regex.compile(split)
+        self.transducer = Transducer(self.ranks)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All tokens of the texts in order, and their number in each text.
+    def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens of some texts' pieces in order, and their number in each text.
         Each distinct piece is encoded once, neighbours in the alphabet together."""
-        pieces = [self.split.findall(text) for text in texts]
-        coded = pa.array(list(chain.from_iterable(pieces)), pa.large_string()).dictionary_encode()
-        names = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        coded = texts.flatten().dictionary_encode()
+        names = coded.dictionary.cast(pa.binary()).to_pylist()
         tokens = dict.fromkeys(sorted(names))
         for name in tokens:
             tokens[name] = self.transducer.encode(name)
@@ -178,21 +182,32 @@ class Encoder:
         ends = np.concatenate([[0], np.cumsum(sizes[piece])])
         begins = (np.cumsum(sizes) - sizes)[piece]
         ids = flat[np.repeat(begins - ends[:-1], sizes[piece]) + np.arange(ends[-1])]
-        return ids, np.diff(ends[np.cumsum([0, *map(len, pieces)])])
+        offsets = texts.offsets.to_numpy()
+        return ids, np.diff(ends[offsets - offsets[0]])
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: bytes, split: str) -> Encoder:
-    return Encoder(vocabulary, split)
+def _encoder(vocabulary: bytes) -> Encoder:
+    return Encoder(vocabulary)
 
 
 def encode(docs: DataFrame, vocabulary: bytes, text: str = "text", keep: list[str] | None = None, split: str = SPLIT) -> DataFrame:
     """Add ``token_ids``, the tokens of each text; special tokens are ordinary text."""
+    kept = [F.col(f"`{c}`") for c in (docs.columns if keep is None else keep) if c != "token_ids"]
+    pieces = F.regexp_extract_all(F.coalesce(F.col(f"`{text}`"), F.lit("")), F.lit(split), F.lit(0))
+    source, last_column = docs.select(*kept, pieces.alias("token_ids")), len(kept)
 
-    def compute(block: Block) -> dict[str, object]:
-        return {"token_ids": ragged(*_encoder(vocabulary, split).encode(block.strings().to_pylist()))}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets, first = batch.column(last_column).offsets.to_numpy(), 0
+            while first < len(batch):
+                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_PIECES, "right")) - 1)
+                part = batch.slice(first, last - first)
+                ids = ragged(*_encoder(vocabulary).encode(part.column(last_column)))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], names=part.schema.names)
+                first = last
 
-    return map_texts(docs, text, "token_ids array<int>", compute, keep, BLOCK_BYTES)
+    return source.mapInArrow(run, source.withColumn("token_ids", F.array().cast("array<int>")).schema)
 
 
 def decode_runs(runs: Iterator[bytes]) -> Iterator[str]:
@@ -208,7 +223,7 @@ def decode(frame: DataFrame, vocabulary: bytes, ids: str = "token_ids", into: st
     id the replacement character."""
 
     def text_of(tokens: list[int] | None) -> tuple[str]:
-        known, tokens = _encoder(vocabulary, SPLIT).tokens, tokens or []
+        known, tokens = _encoder(vocabulary).tokens, tokens or []
         runs = (b"".join([known.get(t, b"\xff") for t in tokens[i : i + RUN_TOKENS]]) for i in range(0, len(tokens), RUN_TOKENS))
         return ("".join(decode_runs(runs)),)
 
