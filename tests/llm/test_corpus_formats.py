@@ -34,7 +34,8 @@ def plain_encoder(vocabulary):
 
 
 def test_transducer_equals_merging(vocabulary, plain_encoder, monkeypatch):
-    monkeypatch.setattr(byte_pairs, "STATES", 500)  # forgets states many times
+    monkeypatch.setattr(byte_pairs, "NEIGHBOURS", 500)  # forgets many times
+    monkeypatch.setattr(byte_pairs, "RUN_BYTES", 16)
     encoder, pick = byte_pairs.Encoder(vocabulary), random.Random(5)
     tokens = [t.decode(errors="ignore") for t in pick.sample(sorted(encoder.ranks), 3000)]
     texts = NASTY + ["".join(pick.choices(tokens, k=6)) for _ in range(2000)]
@@ -46,13 +47,15 @@ def test_transducer_equals_merging(vocabulary, plain_encoder, monkeypatch):
         assert ids.tolist() == list(itertools.chain.from_iterable(wanted))
 
 
-def test_tokens_leave_after_bounded_lookahead(vocabulary):
+def test_tokens_leave_after_bounded_lookahead(vocabulary, plain_encoder):
     transducer = byte_pairs.Encoder(vocabulary).transducer
-    longest, state, sent = max(map(len, transducer.ranks)), transducer.start, 0
-    for n, byte in enumerate((prose(3, 400).replace(" ", "")).encode(), 1):
-        state, sure = state.steps.get(byte) or transducer.step(state, byte)
-        sent += sum(len(token) for token, rank in transducer.ranks.items() if rank in sure) if sure else 0
+    text = prose(3, 400).replace(" ", "")
+    longest, sent, ids = max(map(len, transducer.ranks)), 0, []
+    for n, sure in enumerate(transducer.read(text[i : i + 1].encode() for i in range(len(text))), 1):
+        sent += sum(len(transducer.tokens[token]) for token in sure)
+        ids += sure
         assert n - sent <= 2 * longest
+    assert ids == plain_encoder.encode_ordinary(text)
 
 
 def test_tokens_decode_to_the_same_texts(spark, vocabulary, plain_encoder):

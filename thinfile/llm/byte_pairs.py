@@ -1,13 +1,13 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
 The merge ranks are compiled into a finite-state transducer that reads a
-piece of text byte by byte. Two tokens may stand side by side exactly if
-merging their joined bytes gives the same two tokens again, and a sequence of
-such neighbours is the one that merging the whole piece gives. So every prefix
-of a piece has one tokenisation, and a state of the transducer is the set of
-those that the next bytes can still continue. A token leaves the transducer
-once all of them agree on it, which is at the latest when the longest token of
-the vocabulary has passed. States are made when a text first needs them.
+piece of text byte by byte. Its states are made when a text first needs them;
+each stands for all the tokens that the last bytes can belong to. Two tokens
+may stand side by side exactly if merging their joined bytes gives the same two
+tokens again, and a sequence of such neighbours is the one that merging the
+whole piece gives. So every prefix of a piece has one last token, and a token
+leaves the transducer once all places where the next one may begin agree on it,
+which takes no more than the length of the vocabulary's longest tokens.
 
 Decoding joins the tokens' bytes in runs and feeds them to an incremental
 UTF-8 decoder, so characters whose bytes lie in several tokens or runs come
@@ -16,7 +16,8 @@ out whole.
 Null and empty texts have no tokens. Rows keep their order within a partition,
 repeated rows are encoded alike, and other columns stay; an input column named
 like a new one is replaced. Memory is bounded by a block of texts (at least one
-text), the vocabulary and a table of states that starts anew when full.
+text), the vocabulary, one state for each beginning of a token, and a table of
+known neighbours that starts anew when full.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from math import inf
@@ -38,10 +40,12 @@ from thinfile.llm.text import Block, map_texts, map_values, ragged
 
 #: How the vocabularies of this family split a text into pieces before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States that a task remembers before it starts anew.
-STATES = 150_000
+#: Pairs of neighbouring tokens that a task remembers before it starts anew.
+NEIGHBOURS = 600_000
+#: Bytes that a piece of text is read in at a time.
+RUN_BYTES = 1 << 10
 #: Bytes of text encoded together (at least one text), and tokens decoded at a time.
-BLOCK_BYTES, RUN_TOKENS = 1 << 21, 1 << 16
+BLOCK_BYTES, RUN_TOKENS = 1 << 20, 1 << 16
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -52,47 +56,49 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 class State:
-    """Tokenisations that are still possible.
+    """What the last bytes can belong to: ``place`` is where the longest run of
+    them that begins a token stands in the trie. ``ends`` holds size and rank of
+    the tokens that end here, longest first, ``open`` the sizes of all unfinished
+    ones."""
 
-    ``tail`` holds the bytes since the last certain token, ``sizes`` the length
-    (up to 255) of the token that ends at each of them, and ``open`` the places
-    after which the next token may still begin. ``last`` is the certain token
-    before the tail, where it can still have a direct successor.
-    """
+    __slots__ = ("place", "shorter", "ends", "open", "steps")
 
-    __slots__ = ("last", "tail", "sizes", "open", "steps")
+    def __init__(self, place: int, shorter: State | None, ends: tuple[tuple[int, int], ...], open_: tuple[int, ...]):
+        self.place, self.shorter, self.ends, self.open, self.steps = place, shorter, ends, open_, {}
 
-    def __init__(self, last: bytes, tail: bytes, sizes: bytes, open_: tuple[int, ...]):
-        self.last, self.tail, self.sizes, self.open, self.steps = last, tail, sizes, open_, {}
 
-    def tokens(self, end: int) -> list[bytes]:
-        """Tokens of the tail up to a place at which one ends."""
-        found = []
-        while end:
-            found.append(self.tail[end - self.sizes[end - 1] : end])
-            end -= self.sizes[end - 1]
-        return found[::-1]
+#: Stands before the first token.
+NOTHING = -1
 
 
 class Transducer:
     """Tokens of byte strings under a vocabulary of merge ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.unfinished = {token[:n] for token in ranks for n in range(len(token))}
-        self.borders: dict[bytes, tuple[list, list]] = {}
-        self.start = State(b"", b"", b"", (0,))
-        self.forget()
-
-    def forget(self) -> None:
-        self.start.steps.clear()
-        self.states = {}
-
-    def border(self, token: bytes) -> tuple[list[tuple[bytes, float]], list[tuple[bytes, float]]]:
+        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+        self.places: dict[int, int] = {}  # of the trie, by the place before and the next byte
+        self.sizes, self.ends, inner = array("i", [0]), array("i", [NOTHING]), {0}
+        for token, rank in ranks.items():
+            place = 0
+            for size, byte in enumerate(token, 1):
+                inner.add(place)
+                place = self.places.setdefault(place << 8 | byte, len(self.ends))
+                if place == len(self.ends):
+                    self.sizes.append(size)
+                    self.ends.append(NOTHING)
+            self.ends[place] = rank
+        self.inner = bytes(place in inner for place in range(len(self.ends)))
+        self.borders: dict[int, tuple[list, list]] = {}
+        self.neighbours: dict[int, bool] = {}
+        self.start = State(0, None, (), (0,))
+        self.states = {0: self.start}
+
+    def border(self, token: int) -> tuple[list[tuple[bytes, float]], list[tuple[bytes, float]]]:
         """What stands first and last while the bytes of a token are merged,
         each with the rank of the merge that ends it."""
         if token not in self.borders:
-            parts, first, last = [token[i : i + 1] for i in range(len(token))], [], []
+            whole, first, last = self.tokens[token], [], []
+            parts = [whole[i : i + 1] for i in range(len(whole))]
             while len(parts) > 1:
                 rank, i = min((self.ranks.get(a + b, inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
                 if i == 0:
@@ -100,67 +106,95 @@ class Transducer:
                 if i == len(parts) - 2:
                     last.append((parts[-1], rank))
                 parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            self.borders[token] = [*first, (token, inf)], [*last, (token, inf)]
+            self.borders[token] = [*first, (whole, inf)], [*last, (whole, inf)]
         return self.borders[token]
 
-    def may_follow(self, last: bytes, token: bytes) -> bool:
+    def may_follow(self, last: int, token: int) -> bool:
         """Whether no merge joins bytes of both tokens. Of equal merges the left one comes first."""
+        first, ranks = self.border(token)[0], self.ranks
         for a, a_ends in self.border(last)[1]:
-            for b, b_ends in self.border(token)[0]:
-                rank = self.ranks.get(a + b)
-                if rank is not None and rank < a_ends and rank <= b_ends:
+            for b, b_ends in first:
+                if a + b in ranks and ranks[a + b] < a_ends and ranks[a + b] <= b_ends:
                     return False
         return True
 
-    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """The state after one more byte, and the tokens that are now certain."""
-        tail, sizes, open_, size = state.tail + bytes((byte,)), state.sizes, [], 0
-        for place in state.open:
-            read = tail[place:]
-            if not size and read in self.ranks:
-                last = tail[place - sizes[place - 1] : place] if place else state.last
-                if not last or self.may_follow(last, read):
-                    size = len(read)
-            if read in self.unfinished:
-                open_.append(place)
-        sizes, same = sizes + bytes((size,)), len(tail)
-        for place in open_:  # go back to the last token that all have in common
-            while place != same:
-                if place > same:
-                    place -= sizes[place - 1]
-                else:
-                    same -= sizes[same - 1]
-        open_.append(len(tail))
-        last = state.last
-        sure = State(last, tail, sizes, ()).tokens(same) if same else ()
-        if same:
-            last, tail, sizes, open_ = sure[-1], tail[same:], sizes[same:], [place - same for place in open_]
-        key = last if open_[0] == 0 else b"", tail, sizes
-        reached = self.states.get(key)
-        if reached is None:
-            reached = self.states[key] = State(*key, tuple(open_))
-        state.steps[byte] = reached, tuple([self.ranks[token] for token in sure])
-        return state.steps[byte]
-
-    def encode(self, piece: bytes) -> tuple[int, ...]:
+    def step(self, state: State, byte: int) -> State:
+        """The state after one more byte."""
+        longest = state
+        while longest is not None and longest.place << 8 | byte not in self.places:
+            longest = longest.shorter
+        place = 0 if longest is None else self.places[longest.place << 8 | byte]
+        if place not in self.states:
+            shorter = self.start if longest.shorter is None else longest.shorter.steps.get(byte) or self.step(longest.shorter, byte)
+            size = self.sizes[place]
+            ends = ((size, self.ends[place]),) if self.ends[place] != NOTHING else ()
+            self.states[place] = State(place, shorter, ends + shorter.ends, (size,) * self.inner[place] + shorter.open)
+        state.steps[byte] = self.states[place]
+        return self.states[place]
+
+    def advance(self, state: State, last: list[int], run: bytes) -> State:
+        """Read a run of bytes and add the token that ends at each of them to ``last``."""
+        neighbours = self.neighbours
+        for byte in run:
+            state = state.steps.get(byte) or self.step(state, byte)
+            for size, token in state.ends:
+                pair = last[-size] << 32 | token
+                fits = neighbours.get(pair)
+                if fits is None:
+                    fits = neighbours[pair] = pair < 0 or self.may_follow(last[-size], token)
+                if fits:
+                    last.append(token)
+                    break
+        return state
+
+    def read(self, runs: Iterable[bytes]) -> Iterator[list[int]]:
+        """After each run of bytes the tokens that have become certain, and at the end the others."""
+        state, last = self.start, [NOTHING]  # the last certain token and those that end at each byte after it
+        for run in runs:
+            state = self.advance(state, last, run)
+            same = len(last) - 1
+            for size in state.open:  # go back to the last border that all tokenisations have in common
+                place = len(last) - 1 - size
+                while place != same:
+                    if place > same:
+                        place -= len(self.tokens[last[place]])
+                    else:
+                        same -= len(self.tokens[last[same]])
+            yield self.path(last, same)
+            last = last[same:]
+        yield self.path(last, len(last) - 1)
+
+    def path(self, last: list[int], end: int) -> list[int]:
+        """Tokens up to a border."""
+        found = []
+        while end:
+            found.append(last[end])
+            end -= len(self.tokens[last[end]])
+        return found[::-1]
+
+    def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
-            return (self.ranks[piece],)
-        if len(self.states) > STATES:
-            self.forget()
-        state, out = self.start, []
-        for byte in piece:
-            state, sure = state.steps.get(byte) or self.step(state, byte)
-            if sure:
-                out += sure
-        return (*out, *[self.ranks[token] for token in state.tokens(len(state.tail))])
+            return [self.ranks[piece]]
+        if len(self.neighbours) > NEIGHBOURS:
+            self.neighbours.clear()
+        if len(piece) > RUN_BYTES:
+            return list(chain.from_iterable(self.read(piece[i : i + RUN_BYTES] for i in range(0, len(piece), RUN_BYTES))))
+        last = [NOTHING]  # nothing has to leave before the end
+        self.advance(self.start, last, piece)
+        return self.path(last, len(piece))
+
+
+@lru_cache(maxsize=2)
+def tokens_of(vocabulary: bytes) -> dict[int, bytes]:
+    """The bytes of each token."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, vocabulary.splitlines())}
 
 
 class Encoder:
     """A vocabulary with its transducer and the way it splits texts."""
 
     def __init__(self, vocabulary: bytes, split: str = SPLIT):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines()) if token}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = {token: rank for rank, token in tokens_of(vocabulary).items()}
         self.transducer, self.split = Transducer(self.ranks), regex.compile(split)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +203,7 @@ class Encoder:
         pieces = [self.split.findall(text) for text in texts]
         coded = pa.array(list(chain.from_iterable(pieces)), pa.large_string()).dictionary_encode()
         names = coded.dictionary.cast(pa.large_binary()).to_pylist()
-        tokens = dict.fromkeys(sorted(names))
+        tokens = dict.fromkeys(names)
         for name in tokens:
             tokens[name] = self.transducer.encode(name)
         sizes = np.array([len(tokens[name]) for name in names], np.int64)
@@ -208,7 +242,7 @@ def decode(frame: DataFrame, vocabulary: bytes, ids: str = "token_ids", into: st
     id the replacement character."""
 
     def text_of(tokens: list[int] | None) -> tuple[str]:
-        known, tokens = _encoder(vocabulary, SPLIT).tokens, tokens or []
+        known, tokens = tokens_of(vocabulary), tokens or []
         runs = (b"".join([known.get(t, b"\xff") for t in tokens[i : i + RUN_TOKENS]]) for i in range(0, len(tokens), RUN_TOKENS))
         return ("".join(decode_runs(runs)),)
 
