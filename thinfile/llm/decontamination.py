@@ -176,7 +176,8 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
     Adds ``n_words``, ``longest_match`` (words), ``hit_spans`` (word ranges
     inside an occurring window, end exclusive) and ``item_ids``. An item
     shorter than ``window`` words must occur whole; null and empty items match
-    nothing, null and empty documents have no words. A benchmark of more than
+    nothing, null and empty documents have no words. Benchmark rows that share an
+    id are one item with several texts. A benchmark of more than
     ``part_chars`` characters is matched in several passes.
     """
     rows = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), F.coalesce(F.col("text"), F.lit("")).alias("text")).distinct()
@@ -201,7 +202,7 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
                 "hit_spans": merge_spans(F.concat("hit_spans", "__hit_spans")),
                 "item_ids": F.array_union("item_ids", "__item_ids"),
             }).drop(*[f"__{c}" for c in state])
-    return made.select(*[F.col(f"`{c}`") for c in kept], *state)
+    return made.withColumn("item_ids", F.array_distinct("item_ids")).select(*[F.col(f"`{c}`") for c in kept], *state)
 
 
 def merge_spans(spans):

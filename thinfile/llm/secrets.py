@@ -25,7 +25,7 @@ WINDOW = 20
 #: Character classes from narrow to wide, with the bits per character that a window of random characters passes.
 CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9A-Fa-f-]+$", 3.0), (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.6), (r"^[0-9A-Za-z+/_=-]+$", 3.8))
 #: Random-looking strings that are no secrets: UUIDs, paths of several plain words, separators.
-ALLOWED = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$|^(.)\2+$"
+ALLOWED = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$|^(.)\3+$"
 
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
@@ -55,8 +55,8 @@ def peak_entropy(word: Column, window: int = WINDOW) -> Column:
     term = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
     count = lambda held, char: F.length(held) - F.length(F.replace(held, char, F.lit("")))
 
-    def step(state, i):
-        held, left, new = state["held"], F.substring(state["held"], 1, 1), F.substr(word, i, F.lit(1))
+    def step(state, char):
+        held, left, new = state["held"], F.substring(state["held"], 1, 1), char
         full = F.length(held) == window
         out = count(held, left)
         total = state["total"] - F.when(full, term(out) - term(out - 1)).otherwise(0.0)
@@ -68,7 +68,7 @@ def peak_entropy(word: Column, window: int = WINDOW) -> Column:
         return F.struct(now.alias("held"), total.alias("total"), F.greatest(state["best"], bits).alias("best"))
 
     start = F.struct(F.lit("").alias("held"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step, lambda state: state["best"])
+    return F.aggregate(F.split(word, ""), start, step, lambda state: state["best"])
 
 
 def is_random(word: Column) -> Column:
