@@ -25,7 +25,8 @@ BUCKETS = 1 << 16
 TEXT_WEIGHT = 1 / 3
 #: Pages that a smaller group's parent counts for.
 PARENT_PAGES = 5.0
-MARKUP = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
+#: Like browsers, takes a comment or script that nothing closes to reach to the end of the page.
+MARKUP = re.compile(rb"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>|&#?\w+;")
 
 
 def bucket(found: np.ndarray) -> np.ndarray:

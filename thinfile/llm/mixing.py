@@ -19,6 +19,7 @@ from thinfile.session import ensure_checkpoint_dir
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MOST = 2.0
+LEAST_QUALITY = 0.05
 #: Ranges of keys whose running sums are made apart, so that no source is one task.
 KEY_RANGES = 4096
 #: Sources whose limits, five numbers and a name each, are sent to every task.
@@ -28,10 +29,10 @@ SIGNS = byte_set(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 def measure(block: Block) -> dict[str, np.ndarray]:
     """Words of each text, and its quality weight: the share of its word bytes
-    that are letters, 0.05 at least."""
+    that are letters, ``LEAST_QUALITY`` at least."""
     sizes = block.sums(WORD_BYTES[block.data])
     signs = block.sums((SIGNS & WORD_BYTES)[block.data])
-    return {"size": block.spans(WORD_BYTES).counts, "quality": np.maximum(0.05, 1 - signs / np.maximum(sizes, 1))}
+    return {"size": block.spans(WORD_BYTES).counts, "__quality": np.maximum(LEAST_QUALITY, 1 - signs / np.maximum(sizes, 1))}
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
@@ -69,8 +70,9 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
     kept = [c for c in (docs.columns if keep is None else keep) if c not in new]
     unit = (F.pmod(F.xxhash64(F.lit(seed), f"`{doc_id}`", f"`{text}`"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     marked = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{source}`").alias("__source"), unit.alias("__unit"), F.col(f"`{text}`").alias("__body"))
-    sized = map_texts(marked, "__body", "size long, quality double", measure, keep=[*kept, "__source", "__unit"])
-    sized = sized.withColumn("__key", F.pow("__unit", 1 / F.col("quality"))).drop("__unit", "quality")
+    sized = map_texts(marked, "__body", "size long, __quality double", measure, keep=[*kept, "__source", "__unit"])
+    # a power of all keys keeps their order, and this one spreads them over the ranges at any quality
+    sized = sized.withColumn("__key", F.pow("__unit", LEAST_QUALITY / F.col("__quality"))).drop("__unit", "__quality")
     table = sized.select(F.col("__source").alias("source"), F.col("__key").alias("key"), "size")
     draws = table.groupBy("source", "key").agg(F.sum("size").alias("size")).withColumn("range", F.floor(F.col("key") * KEY_RANGES)).checkpoint()
     targets = source_targets(draws.groupBy("source").agg(F.sum("size").alias("source_size")))
@@ -89,5 +91,5 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
     # with few sources the texts stay where they are; otherwise they are shuffled by source
     limits = F.broadcast(limits) if limits.count() <= SENT_SOURCES else limits
     joined = sized.join(limits, sized["__source"].eqNullSafe(limits["source"]))
-    copies = (F.col("epochs") + (F.col("__key") >= F.col("least_key")).cast("long")).cast("long")
+    copies = (limits["epochs"] + (F.col("__key") >= limits["least_key"]).cast("long")).cast("long")
     return joined.select(*[sized[f"`{c}`"] for c in kept], "size", limits["source_size"], "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
