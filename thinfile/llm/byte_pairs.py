@@ -45,7 +45,7 @@ NEIGHBOURS = 600_000
 #: Bytes that a piece of text is read in at a time.
 RUN_BYTES = 1 << 10
 #: Bytes of text encoded together (at least one text), and tokens decoded at a time.
-BLOCK_BYTES, RUN_TOKENS = 1 << 20, 1 << 16
+BLOCK_BYTES, RUN_TOKENS = 1 << 22, 1 << 16
 
 
 def read_ranks(path: str | None = None) -> bytes:
