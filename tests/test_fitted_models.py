@@ -109,6 +109,29 @@ def test_one_boosted_split_has_newton_leaves():
     assert margin == pytest.approx(0.5 * np.array([low, low, high, high, low, high]))
 
 
+@pytest.mark.parametrize("slots", [1, 4])
+def test_slope_sums_equal_plain_sums(slots):
+    pick, rows = np.random.default_rng(5), 1500
+    places, slot = pick.integers(0, TU.BINS, (3, rows)).astype(np.uint8), pick.integers(0, slots, rows)
+    slopes = pick.normal(size=rows) + 1j * pick.random(rows)
+    wanted = np.zeros((slots, 3, TU.BINS), complex)
+    for feature in range(3):
+        for row in range(rows):
+            wanted[slot[row], feature, places[feature, row]] += slopes[row]
+    assert np.allclose(TU.slope_sums(places, slot, slots, slopes), wanted)
+
+
+def test_levels_below_the_root_count_at_most_half_of_the_rows(monkeypatch):
+    pick, counted, plain = np.random.default_rng(3), [], TU.slope_sums
+    monkeypatch.setattr(TU, "slope_sums", lambda places, *rest: counted.append(places.shape[1]) or plain(places, *rest))
+    x = pick.normal(size=(2000, 4))
+    y = (x[:, 0] * x[:, 1] + x[:, 2] > 0).astype(int)
+    settings = dict(n_trees=3, max_depth=4, learning_rate=0.3, subsample=1.0, colsample=1.0, min_child_weight=1.0, reg_alpha=0.0, reg_lambda=1.0, min_split_gain=0.0)
+    margin = TU.boosted_margins(TU.quantile_places(x), y, np.ones(2000), settings)
+    assert len(counted) == 12 and all(n == 2000 if i % 4 == 0 else n <= 1000 for i, n in enumerate(counted))
+    assert TU.ranking_quality(margin, y) > 0.9
+
+
 def test_settings_search_finds_the_signal(spark):
     pick = np.random.default_rng(8)
     x = pick.normal(size=(600, 3))
