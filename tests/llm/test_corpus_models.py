@@ -131,6 +131,12 @@ def test_scores_equal_word_frequencies_and_the_model_beats_letters(spark):
     assert lm_scoring.score_texts(frame(spark, []), learn).count() == 0
 
 
+def test_all_training_texts_teach_the_model_in_any_order(spark):
+    rows = [(i, prose(i, 60, 50 + i), "en", "a", 1) for i in range(500)]
+    score = lambda some: {r.doc_id: r.score for r in lm_scoring.score_texts(frame(spark, some), F.lit(True)).collect()}
+    assert score(rows[::-1]) == pytest.approx(score(rows), rel=1e-6)
+
+
 def test_token_probabilities_sum_to_one_over_all_codes():
     from thinfile.llm.context_mixing import Code
 

@@ -7,9 +7,9 @@ far, the last bytes, the previous word) with the place in the code into a
 table of how often the decision was zero or one in the training texts. A
 mixer adds the predictions in the logistic domain with weights chosen by a
 gate, the confidence of two predictors; a last table refines the mixed
-probability. Both learn online, one training document after the other, with
-that document's own counts taken out. The score of a text is the sum of its
-decisions' log probabilities.
+probability. Both learn online from all training tokens, one share of them
+after the other, with what a token itself adds to the counts of a document
+taken out. The score of a text is the sum of its decisions' log probabilities.
 """
 
 from __future__ import annotations
@@ -72,6 +72,7 @@ class Tokens:
         place = np.maximum.accumulate(np.where(number > 0, np.arange(len(number)), 0)) if len(number) else number
         before = np.concatenate([[0], place[:-1]]) if len(place) else place
         self.cue = np.where(before >= self.offsets[:-1][self.doc], number[before], 0)
+        self.cue[:1] = 0
         self.keys = token_keys(self.hashes, self.cue)
 
     def spelling(self, chosen: np.ndarray) -> Block:
@@ -88,15 +89,6 @@ def token_keys(hashes: np.ndarray, cue: np.ndarray) -> np.ndarray:
 END_HASH = Block.of(["\n"]).hashes(np.array([0]), np.array([1]))[0]
 
 
-def normal_words(sample: Block, cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each byte is coded in some texts, and the hashes of their most frequent words."""
-    words = sample.lowered().spans(WORD_BYTES)
-    counts = np.bincount(words.block.data[WORD_BYTES[words.block.data]], minlength=256)
-    counts[[SPACE, END]] = len(words.doc), len(sample)
-    hashes, n = np.unique(words.hashes(), return_counts=True)
-    return counts, hashes[np.lexsort((hashes, -n))[:cues]]
-
-
 @dataclass
 class Decisions:
     slots: np.ndarray  # one row for each predictor
@@ -142,7 +134,11 @@ def confidence(counts: np.ndarray) -> np.ndarray:
 
 
 class Mixer:
-    """Gated weights and the refining table."""
+    """Gated weights and the refining table.
+
+    Learning is an online Newton method: ``slopes`` of the coding cost add up
+    over any number of tasks, and ``step`` follows the sum.
+    """
 
     def __init__(self) -> None:
         self.weights = np.full((GATES, CONTEXTS), 1 / CONTEXTS, np.float32)
@@ -161,17 +157,46 @@ class Mixer:
         flat, cell = self.refined.ravel(), gate.astype(np.int32) * STEPS + low
         return mixed, (mixed + flat[cell] * (1 - share) + flat[cell + 1] * share) / 2, place
 
-    def learn(self, odds: np.ndarray, gate: np.ndarray, bits: np.ndarray, rate: float) -> None:
-        """One online step: follow the coding-cost gradient of some decisions."""
+    def slopes(self, odds: np.ndarray, gate: np.ndarray, bits: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Slopes of the coding cost, and bounds of its curvature, over decisions that occur ``times`` each."""
         mixed, refined, place = self.combine(odds, gate)
-        seen = np.bincount(gate, minlength=GATES)
-        error = bits - 1 / (1 + np.exp(-mixed))
-        for k in range(CONTEXTS):
-            self.weights[:, k] += rate * np.bincount(gate, error * odds[k], GATES) / np.sqrt(seen + 1)
-        error = bits - 1 / (1 + np.exp(-refined))
-        cell = gate.astype(np.int64) * STEPS + np.rint(place).astype(np.int64)
-        hits = np.bincount(cell, minlength=GATES * STEPS)
-        self.refined += (4 * rate * np.bincount(cell, error, GATES * STEPS) / np.sqrt(hits + 1)).reshape(GATES, STEPS).astype(np.float32)
+        p, q = 1 / (1 + np.exp(-mixed)), 1 / (1 + np.exp(-refined))
+        error, bends = times * (bits - p), times * bend(mixed)
+        first = np.stack([np.bincount(gate, error * odds[k], GATES) for k in range(CONTEXTS)], axis=1)
+        second = np.empty((GATES, CONTEXTS, CONTEXTS))
+        for j in range(CONTEXTS):
+            bent = bends * odds[j]
+            for k in range(j + 1):
+                second[:, j, k] = second[:, k, j] = np.bincount(gate, bent * odds[k], GATES)
+        low = place.astype(np.int64)
+        cell, share = gate.astype(np.int64) * STEPS + low, place - low
+        spread = lambda values: np.bincount(cell, values * (1 - share), GATES * STEPS) + np.bincount(cell + 1, values * share, GATES * STEPS)
+        return np.concatenate([first.ravel(), second.ravel(), spread(times * (bits - q)) / 2, spread(times * bend(refined)) / 4])
+
+    def step(self, slopes: np.ndarray) -> None:
+        """Learn from the summed slopes of some tokens."""
+        sizes = np.cumsum([GATES * CONTEXTS, GATES * CONTEXTS**2, GATES * STEPS])
+        first, second, error, bends = np.split(slopes, sizes)
+        second = second.reshape(GATES, CONTEXTS, CONTEXTS) + np.eye(CONTEXTS)
+        self.weights += np.linalg.solve(second, first.reshape(GATES, CONTEXTS, 1))[..., 0].astype(np.float32)
+        self.refined += (error / (bends + 1)).reshape(GATES, STEPS).astype(np.float32)
+
+
+def bend(odds: np.ndarray) -> np.ndarray:
+    """Curvature of the parabola that touches the coding cost at some log odds
+    and is nowhere below it, so that a step to its lowest point cannot overshoot."""
+    size = np.maximum(np.abs(odds), 1e-3)
+    return np.tanh(size / 2) / (2 * size)
+
+
+def token_slopes(d: Decisions, times: np.ndarray, texts: np.ndarray, counts: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """Slopes over tokens that occur ``times`` in ``texts`` documents, all of them in ``counts``.
+    What a token adds in one document is taken out of the counts that predict it there."""
+    own = np.stack([counts[k][d.slots[k]] for k in range(CONTEXTS)])
+    own[:, np.arange(len(d.bits)), d.bits] -= (times / texts)[d.token].astype(np.float32)
+    np.maximum(own, 0, out=own)
+    grade = confidence(own[[0, -1]])
+    return mixer.slopes(log_odds(own), grade[0] * 5 + grade[1], d.bits, times[d.token])
 
 
 def cost(refined: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -188,21 +213,8 @@ class Model:
     mixer: Mixer
 
     @classmethod
-    def fit(cls, code: Code, counts: np.ndarray, tuning: list[str], cues: np.ndarray, rate: float = 0.005) -> Model:
-        """Learn the mixer online over ``tuning`` texts, which ``counts`` include."""
-        mixer, table_bits = Mixer(), int(counts.shape[1]).bit_length() - 1
-        for turn, text in enumerate(tuning):
-            tokens = Tokens(Block.of([text]), cues)
-            d = decisions(tokens.spelling(np.arange(len(tokens.doc))), tokens.cue, code, table_bits)
-            own = np.empty((CONTEXTS, len(d.bits), 2), np.float32)
-            for k in range(CONTEXTS):
-                slots, where = np.unique(d.slots[k], return_inverse=True)
-                own[k] = counts[k][d.slots[k]] - np.bincount(where * 2 + d.bits, minlength=2 * len(slots)).reshape(-1, 2)[where]
-            np.maximum(own, 0, out=own)
-            odds, grade = log_odds(own), confidence(own[[0, -1]])
-            for at in range(0, len(d.bits), 2048):
-                part = slice(at, at + 2048)
-                mixer.learn(odds[:, part], grade[0, part] * 5 + grade[1, part], d.bits[part], rate / (1 + turn / 50))
+    def of(cls, code: Code, counts: np.ndarray, mixer: Mixer) -> Model:
+        table_bits = int(counts.shape[1]).bit_length() - 1
         return cls(code, table_bits, np.stack([log_odds(c) for c in counts]).astype(np.float16), confidence(counts[[0, -1]]), mixer)
 
     def score(self, words: Block, cue: np.ndarray) -> np.ndarray:

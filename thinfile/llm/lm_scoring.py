@@ -1,8 +1,8 @@
 """Score whole texts with the context-mixing model and with word frequencies.
 
-All texts are reduced to their distinct tokens with counts. The model learns
-from the training texts' counts and gives every distinct token one
-probability; the documents then look their tokens up. Frequent tokens, of
+All texts are reduced to their distinct tokens with counts. Every part of the
+model learns from the counts of all training texts, and gives each distinct
+token one probability; the documents then look their tokens up. Frequent tokens, of
 which there can only be ``1 / FREQUENT``, are sent to the tasks; the others
 are looked up by a join on the token.
 """
@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thinfile.llm.context_mixing import CONTEXTS, Code, Model, Tokens, count, decisions, normal_words, token_keys
-from thinfile.llm.text import Block, blocks, flat_map_texts, map_texts, ragged
+from thinfile.llm.context_mixing import CONTEXTS, END, SPACE, Code, Mixer, Model, Tokens, count, decisions, token_keys, token_slopes
+from thinfile.llm.text import WORD_BYTES, Block, blocks, flat_map_texts, map_texts, ragged
 from thinfile.session import ensure_checkpoint_dir, job_output_dir, write_table
 
-#: Texts, and characters of each, from which the code, the cue words and the mixer's weights are learned.
-SAMPLE_DOCS, SAMPLE_CHARS = 200, 20_000
 CUES = 7
+#: The mixer learns from one in this many tokens first, then each time from as many as before.
+SHARES = 16
 #: Least share of all tokens that makes a token frequent.
 FREQUENT = 1e-6
 #: A predictor has about eight slots for each distinct token, at most 2**21.
@@ -41,24 +41,47 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(write_table(rows, job_output_dir(spark, name)))
 
 
+def common_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each byte is coded in all texts, and the hashes of their most frequent words."""
+
+    def distinct(block: Block) -> dict[str, np.ndarray]:
+        words = block.lowered().spans(WORD_BYTES)
+        coded = np.bincount(words.block.data[WORD_BYTES[words.block.data]], minlength=256)
+        coded[[SPACE, END]] = len(words.doc), len(block)
+        found, n = np.unique(words.hashes().view(np.int64), return_counts=True)
+        return {"word": np.concatenate([np.arange(256), found]), "byte": np.arange(256 + len(found)) < 256, "n": np.concatenate([coded, n])}
+
+    counts = flat_map_texts(docs, "text", [], "word long, byte boolean, n long", distinct, size=8 << 20).groupBy("byte", "word").agg(F.sum("n").alias("n"))
+    # bytes come first, then the most frequent words
+    top = counts.orderBy(F.desc("byte"), F.when(F.col("byte"), F.col("word")), F.desc("n"), "word").limit(256 + CUES).toArrow()
+    n, words = top["n"].to_numpy(), top["word"].to_numpy()
+    return (n[:256], words[256:].view(np.uint64)) if len(n) else (np.zeros(256), np.zeros(0, np.uint64))
+
+
 def vocabulary(docs: DataFrame, cues: np.ndarray) -> DataFrame:
     """Every distinct token after each cue: its occurrences ``n``, those in
-    training texts ``trained``, and ``c``, the word's training count after any cue."""
+    training texts ``trained``, the number of those ``texts``, and ``c``, the
+    word's training count after any cue."""
 
     def distinct(block: Block, learn: np.ndarray) -> dict[str, object]:
         tokens = Tokens(block, cues)
-        _, first, where = np.unique(tokens.keys, return_index=True, return_inverse=True)
-        learned = learn.astype(bool)[tokens.doc]
+        order = np.argsort(tokens.keys, kind="stable")
+        keys, doc = tokens.keys[order], tokens.doc[order]
+        new = np.append(True, keys[1:] != keys[:-1])
+        begins, first = np.flatnonzero(new), order[new]
+        learned = learn.astype(bool)[doc]
+        new[1:] |= doc[1:] != doc[:-1]
         return {
             "word": tokens.spelling(first).strings(),
             "cue": tokens.cue[first],
-            "n": np.bincount(where, minlength=len(first)),
-            "trained": np.bincount(where[learned], minlength=len(first)),
+            "n": np.diff(begins, append=len(keys)),
+            "trained": np.add.reduceat(learned, begins, dtype=np.int64),
+            "texts": np.add.reduceat(learned & new, begins, dtype=np.int64),
         }
 
-    rows = flat_map_texts(docs, "text", ["learn"], "word string, cue int, n long, trained long", distinct, size=8 << 20)
+    rows = flat_map_texts(docs, "text", ["learn"], "word string, cue int, n long, trained long, texts long", distinct, size=8 << 20)
     # one shuffle serves the token counts and the words' sums over all cues
-    rows = rows.repartition("word").groupBy("word", "cue").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained"))
+    rows = rows.repartition("word").groupBy("word", "cue").agg(*[F.sum(c).alias(c) for c in ("n", "trained", "texts")])
     same_word = Window.partitionBy("word")
     rows = rows.withColumns({"c": F.sum("trained").over(same_word), "first": F.min("cue").over(same_word) == F.col("cue")})
     return stored(rows, "vocabulary")
@@ -96,6 +119,34 @@ def count_contexts(tokens: DataFrame, distinct: int, code: Code) -> np.ndarray:
     return out.reshape(CONTEXTS, 1 << bits, 2)
 
 
+def learn_mixer(tokens: DataFrame, counts: np.ndarray, code: Code) -> Mixer:
+    """Learn the mixer online from all training tokens. A checksum deals them
+    into shares, so the order of rows does not matter."""
+    mixer, bits = Mixer(), int(counts.shape[1]).bit_length() - 1
+    table = tokens.sparkSession.sparkContext.broadcast(counts)
+
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for rows, block in blocks(batch.column(0), TOKEN_BYTES):
+                cue, times, texts = (batch.column(i)[rows].to_numpy() for i in (1, 2, 3))
+                own = token_slopes(decisions(block, cue, code, bits), times, texts, table.value, mixer)
+                total = own if total is None else total + own
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["place", "slope"])
+
+    learned = tokens.where("trained > 0").select("word", "cue", "trained", "texts")
+    share, begin, end = F.pmod(F.xxhash64("word", "cue"), F.lit(SHARES)), 0, 1
+    while begin < SHARES:
+        parts = learned.where((share >= begin) & (share < end)).mapInArrow(slopes, "place int, slope double")
+        sums = parts.groupBy("place").agg(F.sum("slope").alias("slope")).orderBy("place").toArrow()
+        if len(sums):
+            mixer.step(sums["slope"].to_numpy())
+        begin, end = end, 2 * end
+    table.destroy()
+    return mixer
+
+
 def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Score every text; the model learns from rows where ``learn`` is true.
 
@@ -108,14 +159,16 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), F.coalesce(learn, F.lit(True)).alias("learn"))
-    picked = rows.where("learn and text is not null").where(F.pmod(F.xxhash64("text"), F.lit(8)) == 0)
-    sample = [r.t for r in picked.select(F.substring("text", 1, SAMPLE_CHARS).alias("t")).limit(SAMPLE_DOCS).collect()]
-    bytes_, cues = normal_words(Block.of(sample), CUES)
-    code = Code(bytes_)
+    coded, cues = common_words(rows.where("learn"))
+    code = Code(coded)
 
     words = vocabulary(rows, cues)
     all_tokens, train_tokens, known_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("first") & (F.col("c") > 0)), F.count("*")).first()
-    model = spark.sparkContext.broadcast(Model.fit(code, count_contexts(words, distinct, code), sample, cues) if train_tokens else None)
+    fitted = None
+    if train_tokens:
+        counts = count_contexts(words, distinct, code)
+        fitted = Model.of(code, counts, learn_mixer(words, counts, code))
+    model = spark.sparkContext.broadcast(fitted)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
