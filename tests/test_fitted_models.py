@@ -236,3 +236,15 @@ def test_round_aucs_equal_pair_counts(spark):
     for k, auc in enumerate(found):
         cut = T.TreeModel(model.nodes, model.features, tree_limit=k + 1)
         assert auc == pytest.approx(V.auc(T.score_trees(df, cut).join(df, "sk_id_curr"), "margin", "y"), abs=1e-3)
+
+
+def test_longer_fits_do_not_repeat_trees_in_steps(spark, monkeypatch):
+    # the label follows a smooth curve, so every round still improves the order of the rows
+    pick = np.random.default_rng(3)
+    x = pick.uniform(-3, 3, (600, 2))
+    y = pick.random(600) < 1 / (1 + np.exp(-3 * np.sin(x[:, 0]) - x[:, 1]))
+    rows = spark.createDataFrame(pd.DataFrame({"sk_id_curr": np.arange(600), "x0": x[:, 0], "x1": x[:, 1], "label": y.astype(int)})).cache()
+    fit, lengths = GBTClassifier.fit, []
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, data: lengths.append(self.getMaxIter()) or fit(self, data))
+    model = T.fit_boosted_trees(rows, ["x0", "x1"], "label", validation=rows, max_trees=20, patience=3, first_rounds=3, depth=1)
+    assert lengths == [3, 20] and 3 < model.tree_limit <= 20
