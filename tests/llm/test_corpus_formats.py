@@ -7,6 +7,7 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import tiktoken
 import zstandard
@@ -14,6 +15,7 @@ from corpus_rows import frame, odd_rows, prose
 from pyspark.sql import functions as F
 
 from thinfile.llm import byte_pairs, infilling, manifest
+from thinfile.llm.text import map_texts
 
 NASTY = ["", " ", "\n\n \t x", "aaaaaaaaaaaaaaaa", "don't we'll 'S", "日本語テキスト 👩‍👩‍👧 ñ é", "<|endoftext|>", "\x1c\x85  　a", "0123456789" * 30, "=" * 300, "ab" * 2000]
 
@@ -66,6 +68,16 @@ def test_tokens_decode_to_the_same_texts(spark, vocabulary, plain_encoder):
     assert byte_pairs.encode(frame(spark, []), vocabulary).count() == 0
 
 
+def test_memory_does_not_grow_with_the_rows_of_a_batch(spark):
+    def compute(block):
+        return {"held": [pa.total_allocated_bytes()], "made": pa.array([bytes(1 << 20)])}
+
+    docs = frame(spark, [(i, "text", None, None, None) for i in range(64)]).coalesce(1)
+    made = map_texts(docs, "text", "held long, made binary", compute, ["doc_id"], size=1)
+    assert made.select("doc_id").distinct().count() == 64
+    assert made.agg(F.max("held")).first()[0] < 16 << 20
+
+
 def test_characters_cut_between_runs(spark, vocabulary):
     raw = "é日👧x".encode()
     for cuts in itertools.combinations(range(1, len(raw)), 3):

@@ -16,8 +16,8 @@ out whole.
 Null and empty texts have no tokens. Rows keep their order within a partition,
 repeated rows are encoded alike, and other columns stay; an input column named
 like a new one is replaced. Memory is bounded by a block of texts (at least one
-text), the vocabulary, one state for each beginning of a token, and a table of
-known neighbours that starts anew when full.
+text), the vocabulary, one state for each beginning of a token, and tables of
+known neighbours and short pieces that start anew when full.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -42,6 +43,8 @@ from thinfile.llm.text import Block, map_texts, map_values, ragged
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pairs of neighbouring tokens that a task remembers before it starts anew.
 NEIGHBOURS = 600_000
+#: Pieces of text whose tokens a task remembers before it starts anew, and the longest such piece.
+PIECES, PIECE_BYTES = 300_000, 64
 #: Bytes that a piece of text is read in at a time.
 RUN_BYTES = 1 << 10
 #: Bytes of text encoded together (at least one text), and tokens decoded at a time.
@@ -196,19 +199,31 @@ class Encoder:
     def __init__(self, vocabulary: bytes, split: str = SPLIT):
         self.ranks = {token: rank for rank, token in tokens_of(vocabulary).items()}
         self.transducer, self.split = Transducer(self.ranks), regex.compile(split)
+        self.known: dict[bytes, bytes] = {}
+
+    def tokens(self, piece: bytes) -> bytes:
+        """Tokens of a piece of text as 32-bit integers, remembered unless the piece is long."""
+        found = self.known.get(piece)
+        if found is None:
+            found = array("i", self.transducer.encode(piece)).tobytes()
+            if len(piece) <= PIECE_BYTES:
+                if len(self.known) >= PIECES:
+                    self.known.clear()
+                self.known[piece] = found
+        return found
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of the texts in order, and their number in each text.
-        Each distinct piece is encoded once, neighbours in the alphabet together."""
-        pieces = [self.split.findall(text) for text in texts]
-        coded = pa.array(list(chain.from_iterable(pieces)), pa.large_string()).dictionary_encode()
-        names = coded.dictionary.cast(pa.large_binary()).to_pylist()
-        tokens = dict.fromkeys(names)
-        for name in tokens:
-            tokens[name] = self.transducer.encode(name)
-        sizes = np.array([len(tokens[name]) for name in names], np.int64)
-        flat = np.fromiter(chain.from_iterable(tokens[name] for name in names), np.int32)
-        piece = coded.indices.to_numpy()
+        Each distinct piece is encoded once. Pieces are held in Arrow arrays and
+        tokens in flat ones, since an object for each takes many times the text."""
+        pieces = [pa.array(self.split.findall(text), pa.large_string()) for text in texts]
+        coded = pa.concat_arrays(pieces).dictionary_encode()
+        flat, sizes = array("i"), array("i")
+        for name in coded.dictionary.cast(pa.large_binary()):
+            found = self.tokens(name.as_py())
+            flat.frombytes(found)
+            sizes.append(len(found) // flat.itemsize)
+        flat, sizes, piece = np.array(flat, np.int32), np.array(sizes, np.int64), coded.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(sizes[piece])])
         begins = (np.cumsum(sizes) - sizes)[piece]
         ids = flat[np.repeat(begins - ends[:-1], sizes[piece]) + np.arange(ends[-1])]
@@ -229,6 +244,13 @@ def encode(docs: DataFrame, vocabulary: bytes, text: str = "text", keep: list[st
     return map_texts(docs, text, "token_ids array<int>", compute, keep, BLOCK_BYTES)
 
 
+@lru_cache(maxsize=2)
+def _token_table(vocabulary: bytes) -> pa.Array:
+    """The bytes of each token at the place of its rank; no UTF-8 at the others and at the end."""
+    known = tokens_of(vocabulary)
+    return pa.array([known.get(rank, b"\xff") for rank in range(max(known, default=-1) + 2)], pa.binary())
+
+
 def decode_runs(runs: Iterator[bytes]) -> Iterator[str]:
     """Characters of a stream of bytes. One that is cut between two runs comes
     with the later run; bytes that are no UTF-8 give the replacement character."""
@@ -241,9 +263,11 @@ def decode(frame: DataFrame, vocabulary: bytes, ids: str = "token_ids", into: st
     """Add the text of each row's tokens. Null gives an empty text, an unknown
     id the replacement character."""
 
-    def text_of(tokens: list[int] | None) -> tuple[str]:
-        known, tokens = tokens_of(vocabulary), tokens or []
-        runs = (b"".join([known.get(t, b"\xff") for t in tokens[i : i + RUN_TOKENS]]) for i in range(0, len(tokens), RUN_TOKENS))
-        return ("".join(decode_runs(runs)),)
+    def text_of(tokens: pa.ListScalar) -> tuple[str]:
+        table = _token_table(vocabulary)
+        ranks = pa.array([], pa.int32()) if tokens.values is None else tokens.values.cast(pa.int32()).fill_null(-1)
+        places = np.minimum(ranks.to_numpy().view(np.uint32), len(table) - 1)  # negative ones become large
+        runs = (table.take(pa.array(places[i : i + RUN_TOKENS])) for i in range(0, len(places), RUN_TOKENS))
+        return ("".join(decode_runs(pc.binary_join(pa.ListArray.from_arrays([0, len(run)], run), b"")[0].as_py() for run in runs)),)
 
-    return map_values(frame, [ids], f"`{into}` string", text_of)
+    return map_values(frame, [ids], f"`{into}` string", text_of, arrow=True)

@@ -19,6 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
+#: Rows whose values are Python objects at the same time.
+ROWS = 1000
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 
@@ -179,10 +181,9 @@ def map_texts(docs: DataFrame, text: str, fields: str, compute: Callable[[Block]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(batch.schema.get_field_index("__text"))
-            parts = [compute(block) for _, block in blocks(column, size)]
-            if parts:
-                made = [pa.concat_arrays([_array(p[f.name], f.type) for p in parts]) for f in types]
-                yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(kept))] + made, names=[*kept, *names])
+            for rows, block in blocks(column, size):  # what is made of a block leaves before the next one
+                made = compute(block)
+                yield pa.RecordBatch.from_arrays([batch.column(i)[rows] for i in range(len(kept))] + [_array(made[f.name], f.type) for f in types], names=[*kept, *names])
 
     return source.mapInArrow(run, schema)
 
@@ -206,11 +207,12 @@ def flat_map_texts(docs: DataFrame, text: str, others: list[str], fields: str, c
     return source.mapInArrow(run, fields)
 
 
-def map_values(frame: DataFrame, inputs: list[str], fields: str, compute: Callable[..., tuple], drop: list[str] | None = None) -> DataFrame:
+def map_values(frame: DataFrame, inputs: list[str], fields: str, compute: Callable[..., tuple], drop: list[str] | None = None, arrow: bool = False) -> DataFrame:
     """Add columns that ``compute`` makes of each row's values of ``inputs``.
 
     Of columns whose name equals a new one, the new one stays; ``drop`` names
-    inputs that are not returned. There is no shuffle.
+    inputs that are not returned. With ``arrow`` the values are Arrow scalars,
+    which spares long arrays an object for each element. There is no shuffle.
     """
     new = StructType.fromDDL(fields)
     names = [f.name for f in new]
@@ -220,9 +222,9 @@ def map_values(frame: DataFrame, inputs: list[str], fields: str, compute: Callab
     types = to_arrow_schema(new)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[at : at + ROWS] for whole in batches for at in range(0, whole.num_rows, ROWS)):
             values = [batch.column(len(kept) + i) for i in range(len(inputs))]
-            rows = [compute(*(v.as_py() for v in row)) for row in zip(*values)]
+            rows = [compute(*(row if arrow else (v.as_py() for v in row))) for row in zip(*values)]
             made = [pa.array([r[i] for r in rows], t.type) for i, t in enumerate(types)]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(kept))] + made, names=[*kept, *names])
 
