@@ -119,6 +119,17 @@ def test_tree_scoring_contributions_and_shap_laws(spark):
         assert g["margin"].iloc[0] == pytest.approx(margin[sid])
 
 
+def test_highest_contributions_are_those_of_the_whole_table(spark):
+    tm = _toy_model()
+    rows = [(i // 2, *(None if (i + k) % 5 == 0 else float((i * 7 + k) % 11) for k in range(len(tm.features)))) for i in range(60)]
+    df = spark.createDataFrame(rows, "sk_id_curr long, " + ", ".join(f"{f} double" for f in tm.features)).where("sk_id_curr % 2 = 0").dropDuplicates(["sk_id_curr"]).cache()
+    wanted = {}
+    for r in T.path_contributions(df, tm).where("contribution > 0.001").collect():
+        wanted.setdefault(r.sk_id_curr, []).append((-r.contribution, r.feature))
+    got = T.path_contributions(df, tm, highest=1, above=0.001).collect()
+    assert wanted and {r.sk_id_curr: (-r.contribution, r.feature) for r in got} == {k: min(v) for k, v in wanted.items()} and len(got) == len(wanted)
+
+
 def test_consent_state_rules(spark):
     def t(h):
         return dt.datetime(2025, 1, 1, h)
