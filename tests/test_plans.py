@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import pytest
 
+from thinfile.operators import requests as RQ
 from thinfile.plans import applications as AP
 from thinfile.plans import behaviour as B
 from thinfile.plans import credit as CR
+from thinfile.sources.tables import Tables
 
 JOBS = [
     B.training_set,
@@ -40,3 +42,8 @@ def test_history_scan_prunes_columns_and_broadcasts_loans(spark, sf):
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "operation" not in df._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
+def test_first_submits_are_not_always_sent_to_every_task(spark, sf):
+    requests = Tables(spark, sf).loan_requests
+    assert "strategy=broadcast" not in RQ.classify_writes(requests)._jdf.queryExecution().analyzed().toString()
